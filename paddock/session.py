@@ -14,10 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", app: str = "paddock", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(cores: int | str = "*", app: str = "paddock", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -33,13 +37,11 @@ def local_session(cores: int | str = "*", app: str = "paddock", shuffle_partitio
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a private one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="paddock-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
