@@ -10,10 +10,14 @@ seasons are those of the standard reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.plans import marts, reports
+from paddock.operators import audit
+from paddock.plans import corrections, laps, marts, reports
+from paddock.session import work_folder
+from paddock.sources import tables
 from paddock.sources.datasets import DROP_DATES
-from paddock.sources.landed import landed
+from paddock.sources.landed import TABLES, landed
 
 FIRST_DROP, SECOND_DROP, LAST_DROP = DROP_DATES
 
@@ -97,8 +101,6 @@ def race_classification(spark: SparkSession, folder: str, year: int | None = Non
 
 def _latest_first_round(spark: SparkSession, folder: str) -> tuple[int, str]:
     """The season and name of the first race of the latest season that has results."""
-    from pyspark.sql import functions as F
-
     rr = marts.race_results(landed(spark, folder), LAST_DROP)
     row = (
         rr.where(F.col("race_name").isNotNull())
@@ -132,8 +134,6 @@ def team_changes_in_season(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP) -> DataFrame:
     """Results of drop ``file_date`` that the race_results joins would drop, and why."""
     lt = landed(spark, folder)
-    from pyspark.sql import functions as F
-
     res = marts.processed_results(lt, file_date).where(F.col("file_date") == file_date)
     return reports.orphan_results(
         res,
@@ -142,3 +142,200 @@ def orphan_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP)
         marts.dimension(lt, "drivers", only=file_date),
         marts.dimension(lt, "constructors", only=file_date),
     )
+
+
+# ---------------------------------------------------------------- corrections and feeds
+
+def _raw(spark: SparkSession, folder: str, name: str, file_date: str | None = None) -> DataFrame:
+    df = landed(spark, folder).table(name)
+    return df if file_date is None else df.where(F.col("file_date") == file_date)
+
+
+def upsert_lap_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The first drop's laps corrected by the last drop's laps."""
+    return corrections.upsert_lap_corrections(_raw(spark, folder, "lap_times", FIRST_DROP),
+                                              _raw(spark, folder, "lap_times", LAST_DROP))
+
+
+def insert_missing_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.insert_missing_drivers(_raw(spark, folder, "drivers", FIRST_DROP),
+                                              _raw(spark, folder, "drivers", LAST_DROP))
+
+
+def update_points_where(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.rescore_top_ten(_raw(spark, folder, "results", FIRST_DROP), base=11)
+
+
+def delete_results_where(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.delete_unscored(_raw(spark, folder, "results", FIRST_DROP))
+
+
+def replace_race_partitions(spark: SparkSession, folder: str, file_date: str = LAST_DROP) -> DataFrame:
+    """Results of earlier drops stored by race; the drop's races replaced whole."""
+    res = _raw(spark, folder, "results")
+    path = work_folder(spark, "results-by-race")
+    return corrections.replace_race_partitions(
+        spark, res.where(F.col("file_date") < file_date), res.where(F.col("file_date") == file_date), path)
+
+
+def append_driver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.append_driver_rows(spark, _raw(spark, folder, "driver_updates"),
+                                          work_folder(spark, "driver-rows"), DROP_DATES)
+
+
+def merge_driver_updates(spark: SparkSession, folder: str) -> DataFrame:
+    work = work_folder(spark, "merged-drivers")
+    return corrections.merge_driver_updates(spark, _raw(spark, folder, "driver_updates"), f"{work}/table",
+                                            work, DROP_DATES)
+
+
+def dedupe_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP) -> DataFrame:
+    """One whole row per (raceId, driverId) of one drop, the lowest resultId kept."""
+    return audit.dedupe_by_key(_raw(spark, folder, "results", file_date), ["raceId", "driverId"], "resultId")
+
+
+def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_key_audit(_raw(spark, folder, "results"), ["raceId", "driverId"])
+
+
+def quarantine_bad_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP) -> DataFrame:
+    """A drop's unloadable result rows with their first failing check, stored in a side table."""
+    bad = audit.quarantine_results(
+        _raw(spark, folder, "results", file_date), _raw(spark, folder, "races", file_date),
+        _raw(spark, folder, "drivers", file_date), _raw(spark, folder, "constructors", file_date))
+    path = work_folder(spark, "quarantine-results")
+    bad.write.mode("error").parquet(path)
+    return tables.read_table(spark, path, bad.schema)
+
+
+def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.partition_profile(_raw(spark, folder, "lap_times"), "race_id")
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lt = landed(spark, folder)
+    return audit.row_counts_by_drop({name: lt.table(name) for name in TABLES})
+
+
+def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    lt = landed(spark, folder)
+    facts = {"results": lt.results, "lap_times": lt.lap_times, "pit_stops": lt.pit_stops, "qualifying": lt.qualifying}
+    keys = {"results": "raceId", "lap_times": "race_id", "pit_stops": "raceId", "qualifying": "raceId"}
+    return audit.late_rows(facts, lt.races, DROP_DATES, keys)
+
+
+def upper_case_driver_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers of the first drop ranked 1st-5th and 16th-20th by id, names upper-cased."""
+    drivers = _raw(spark, folder, "drivers", FIRST_DROP)
+    lo1, hi1, lo2, hi2 = corrections.nth_smallest_ids(drivers, [1, 5, 16, 20])
+    ranges = [(lo, hi) for lo, hi in ((lo1, hi1), (lo2, hi2)) if lo is not None]
+    # A drop with fewer drivers than a range's upper rank ends that range at its largest id.
+    ranges = [(lo, hi if hi is not None else 2**63 - 1) for lo, hi in ranges]
+    return corrections.upper_case_names(drivers, ranges or [(1, 0)])
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Any ten rows of the lap table, for a quick look."""
+    return _raw(spark, folder, "lap_times").limit(n)
+
+
+def write_results_to_path(spark: SparkSession, folder: str, file_date: str = LAST_DROP,
+                          mode: str = "error") -> DataFrame:
+    """A drop's results written as Parquet to a new folder with no catalog entry, then read back."""
+    rows = _raw(spark, folder, "results", file_date)
+    path = work_folder(spark, "results-files")
+    tables.write_path(rows, path, mode)
+    return tables.read_table(spark, path, rows.schema)
+
+
+def publish_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """race_results published as a catalog table over a chosen location."""
+    rr = marts.race_results(landed(spark, folder), LAST_DROP)
+    name = tables.unique_name("race_results_published")
+    return tables.write_external_table(spark, rr, name, work_folder(spark, "published-race-results"))
+
+
+def season_snapshot_table(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
+    """One season of race_results materialised as its own managed table."""
+    rr = marts.race_results(landed(spark, folder), LAST_DROP)
+    return tables.create_table_as_select(spark, tables.unique_name(f"race_results_{year}"),
+                                         rr.where(F.col("race_year") == year))
+
+
+# ---------------------------------------------------------------- row history of the driver merges
+
+def _driver_history(spark: SparkSession, folder: str):
+    return corrections.record_driver_history(spark, _raw(spark, folder, "driver_updates"),
+                                             work_folder(spark, "driver-history"), DROP_DATES)
+
+
+def start_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The first drivers snapshot as version 0 of a row history."""
+    h = corrections.start_history(spark, _raw(spark, folder, "drivers", FIRST_DROP),
+                                  work_folder(spark, "drivers-history"))
+    return h.history()
+
+
+def record_driver_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _driver_history(spark, folder).history()
+
+
+def table_as_of_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    return _driver_history(spark, folder).as_of_version(version)
+
+
+def table_as_of_time(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """The merged table at the commit time of ``version``."""
+    h = _driver_history(spark, folder)
+    moment = h.log().where(F.col("version") == version).first().changed_at
+    return h.as_of_timestamp(moment)
+
+
+def change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _driver_history(spark, folder).changes()
+
+
+def restore_deleted_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Version 4 deletes the smallest driver id; version 5 restores from version 3."""
+    h = _driver_history(spark, folder)
+    smallest = h.current().agg(F.min("driverId")).first()[0]
+    h.delete(F.col("driverId") == F.lit(smallest))
+    h.restore(3, ["driverId"])
+    return h.current()
+
+
+def expire_history(spark: SparkSession, folder: str, retain_hours: float = 0) -> DataFrame:
+    h = _driver_history(spark, folder)
+    h.expire(retain_hours)
+    return h.history()
+
+
+# ---------------------------------------------------------------- lap, pit stop and qualifying analytics
+
+
+def lap_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_time_summary(_raw(spark, folder, "lap_times"))
+
+
+def fastest_laps(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.fastest_laps(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races", LAST_DROP))
+
+
+def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pit_stop_summary(_raw(spark, folder, "pit_stops"))
+
+
+def qualifying_pace_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.qualifying_pace_gap(_raw(spark, folder, "qualifying"))
+
+
+def approx_distinct_drivers_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.approx_distinct_drivers_by_season(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.approx_lap_time_quantiles(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
+
+
+def lap_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_time_anomalies(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
