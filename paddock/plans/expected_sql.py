@@ -74,14 +74,17 @@ WHERE r.position <= 10
 """
 
 CALCULATED_RACE_RESULTS_SQL = f"""
-SELECT arg_min(race_year, file_date) AS race_year, arg_min(team_name, file_date) AS team_name, driver_id,
-       arg_min(driver_name, file_date) AS driver_name, race_id,
-       arg_max(position, file_date) AS position, arg_max(points, file_date) AS points,
-       arg_max(calculated_points, file_date) AS calculated_points,
-       CAST(min(file_date) AS TIMESTAMP) AS created_date,
-       CASE WHEN count(*) > 1 THEN CAST(max(file_date) AS TIMESTAMP) END AS updated_date
-FROM ({SCORED_BATCHES_SQL})
-GROUP BY driver_id, race_id
+SELECT f.race_year, f.team_name, driver_id, f.driver_name, race_id, l.position, l.points, l.calculated_points,
+       created_date, updated_date
+FROM (
+  SELECT driver_id, race_id,
+         arg_min(struct_pack(race_year, team_name, driver_name), file_date) AS f,
+         arg_max(struct_pack(position, points, calculated_points), file_date) AS l,
+         CAST(min(file_date) AS TIMESTAMP) AS created_date,
+         CASE WHEN count(*) > 1 THEN CAST(max(file_date) AS TIMESTAMP) END AS updated_date
+  FROM ({SCORED_BATCHES_SQL})
+  GROUP BY driver_id, race_id
+)
 """
 
 DRIVER_STANDINGS_SQL = f"""
@@ -196,3 +199,210 @@ JOIN (SELECT * FROM circuits WHERE file_date = '2021-04-18') c ON c.circuitId =
 JOIN (SELECT * FROM drivers WHERE file_date = '2021-04-18') d ON d.driverId = r.driver_id
 JOIN (SELECT * FROM constructors WHERE file_date = '2021-04-18') co ON co.constructorId = r.constructor_id
 """
+
+# ---------------------------------------------------------------- corrections and feeds
+
+_LAP_COLS = "race_id, driver_id, lap, position, time, milliseconds, file_date"
+
+UPSERT_LAP_CORRECTIONS_SQL = f"""
+SELECT {_LAP_COLS} FROM lap_times t
+WHERE file_date = '2021-03-21' AND NOT EXISTS (
+  SELECT 1 FROM lap_times s WHERE s.file_date = '2021-04-18'
+    AND s.race_id = t.race_id AND s.driver_id = t.driver_id AND s.lap = t.lap)
+UNION ALL
+SELECT {_LAP_COLS} FROM lap_times WHERE file_date = '2021-04-18'
+"""
+
+INSERT_MISSING_DRIVERS_SQL = """
+SELECT * FROM drivers WHERE file_date = '2021-03-21'
+UNION ALL
+SELECT * FROM drivers s WHERE file_date = '2021-04-18'
+  AND driverId NOT IN (SELECT driverId FROM drivers WHERE file_date = '2021-03-21')
+"""
+
+UPDATE_POINTS_WHERE_SQL = """
+SELECT resultId, raceId, driverId, position,
+       CASE WHEN position <= 10 THEN CAST(11 - position AS FLOAT) ELSE points END AS points
+FROM results WHERE file_date = '2021-03-21'
+"""
+
+DELETE_RESULTS_WHERE_SQL = """
+SELECT resultId, raceId, driverId, position, points FROM results
+WHERE file_date = '2021-03-21' AND NOT coalesce(position > 10, FALSE) AND NOT coalesce(points = 0, FALSE)
+"""
+
+REPLACE_RACE_PARTITIONS_SQL = """
+SELECT * FROM results t WHERE file_date < '2021-04-18' AND NOT EXISTS (
+  SELECT 1 FROM results s WHERE s.file_date = '2021-04-18' AND s.raceId IS NOT DISTINCT FROM t.raceId)
+UNION ALL
+SELECT * FROM results WHERE file_date = '2021-04-18'
+"""
+
+APPEND_DRIVER_ROWS_SQL = """
+SELECT driverId, dob, name.forename AS forename, name.surname AS surname, file_date FROM driver_updates
+"""
+
+
+def _merged_drivers(through: str) -> str:
+    return f"""
+WITH days AS (
+  SELECT DISTINCT driverId, dob, name.forename AS forename, name.surname AS surname, file_date
+  FROM driver_updates WHERE file_date <= '{through}'
+)
+SELECT driverId, l.dob, l.forename, l.surname, createdDate, updatedDate FROM (
+  SELECT driverId, arg_max(struct_pack(dob, forename, surname), file_date) AS l,
+         CAST(min(file_date) AS DATE) AS createdDate,
+         CASE WHEN count(*) > 1 THEN CAST(max(file_date) AS DATE) END AS updatedDate
+  FROM days WHERE driverId IS NOT NULL GROUP BY driverId
+)
+UNION ALL
+SELECT driverId, dob, forename, surname, CAST(file_date AS DATE), NULL FROM days WHERE driverId IS NULL
+"""
+
+
+MERGE_DRIVER_UPDATES_SQL = _merged_drivers("2021-04-18")
+TABLE_AS_OF_VERSION_SQL = _merged_drivers("2021-03-28")
+TABLE_AS_OF_TIME_SQL = TABLE_AS_OF_VERSION_SQL
+RESTORE_DELETED_DRIVERS_SQL = MERGE_DRIVER_UPDATES_SQL
+
+DEDUPE_RESULTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY raceId, driverId
+      ORDER BY resultId NULLS FIRST, raceId NULLS FIRST, driverId NULLS FIRST, constructorId NULLS FIRST,
+               number NULLS FIRST, grid NULLS FIRST, position NULLS FIRST, positionText NULLS FIRST,
+               positionOrder NULLS FIRST, points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST,
+               milliseconds NULLS FIRST, fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+               fastestLapSpeed NULLS FIRST, statusId NULLS FIRST, file_date NULLS FIRST) AS rn
+  FROM results WHERE file_date = '2021-04-18'
+) WHERE rn = 1
+"""
+
+DUPLICATE_KEY_AUDIT_SQL = """
+SELECT raceId, driverId, count(*) AS row_count, count(DISTINCT file_date) AS drops
+FROM results GROUP BY raceId, driverId HAVING count(*) > 1
+"""
+
+QUARANTINE_BAD_RESULTS_SQL = """
+SELECT resultId, raceId, driverId, constructorId, file_date, reason FROM (
+  SELECT r.*, CASE
+      WHEN r.resultId IS NULL OR r.raceId IS NULL OR r.driverId IS NULL THEN 'null_key'
+      WHEN r.raceId NOT IN (SELECT raceId FROM races WHERE file_date = '2021-04-18') THEN 'unknown_race'
+      WHEN r.driverId NOT IN (SELECT driverId FROM drivers WHERE file_date = '2021-04-18') THEN 'unknown_driver'
+      WHEN r.constructorId IS NULL
+        OR r.constructorId NOT IN (SELECT constructorId FROM constructors WHERE file_date = '2021-04-18')
+        THEN 'unknown_team'
+    END AS reason
+  FROM results r WHERE r.file_date = '2021-04-18'
+) WHERE reason IS NOT NULL
+"""
+
+PARTITION_PROFILE_SQL = """
+SELECT race_id, count(*) AS row_count FROM lap_times GROUP BY race_id ORDER BY race_id DESC
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, file_date, count(*) AS row_count FROM {t} GROUP BY file_date"
+    for t in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times",
+              "qualifying", "driver_updates")
+)
+
+_DUE = """
+WITH due AS (
+  SELECT raceId, CASE WHEN min(date) <= DATE '2021-03-21' THEN '2021-03-21'
+                      WHEN min(date) <= DATE '2021-03-28' THEN '2021-03-28'
+                      WHEN min(date) <= DATE '2021-04-18' THEN '2021-04-18' END AS due
+  FROM races GROUP BY raceId
+)
+"""
+
+LATE_DELIVERY_AUDIT_SQL = _DUE + " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, f.file_date, count(*) AS late_rows
+        FROM {t} f JOIN due d ON d.raceId = f.{k}
+        WHERE d.due IS NOT NULL AND f.file_date > d.due GROUP BY f.file_date"""
+    for t, k in (("results", "raceId"), ("lap_times", "race_id"), ("pit_stops", "raceId"), ("qualifying", "raceId"))
+)
+
+WRITE_RESULTS_TO_PATH_SQL = "SELECT * FROM results WHERE file_date = '2021-04-18'"
+PUBLISH_EXTERNAL_TABLE_SQL = RACE_RESULTS_SQL
+SEASON_SNAPSHOT_TABLE_SQL = f"SELECT * FROM ({RACE_RESULTS_SQL}) WHERE race_year = 2020"
+SEASON_TABLE_SQL = f"SELECT * FROM ({DRIVER_STANDINGS_SQL}) WHERE race_year = 2020 ORDER BY rank"
+
+ORPHAN_RESULTS_SQL = f"""
+WITH r AS (SELECT * FROM ({PROCESSED_RESULTS_SQL}) WHERE file_date = '2021-04-18'),
+ra AS (SELECT DISTINCT raceId, circuitId FROM races WHERE file_date = '2021-04-18'),
+c AS (SELECT DISTINCT circuitId FROM circuits WHERE file_date = '2021-04-18'),
+flags AS (
+  SELECT r.result_id, r.race_id, r.driver_id, r.constructor_id,
+         r.race_id NOT IN (SELECT raceId FROM ra) OR r.race_id IS NULL AS no_race,
+         coalesce((SELECT bool_or(ra.circuitId IN (SELECT circuitId FROM c)) FROM ra WHERE ra.raceId = r.race_id),
+                  FALSE) = FALSE AS no_circuit,
+         r.driver_id IS NULL OR r.driver_id NOT IN (
+             SELECT driverId FROM drivers WHERE file_date = '2021-04-18') AS no_driver,
+         r.constructor_id IS NULL OR r.constructor_id NOT IN (
+             SELECT constructorId FROM constructors WHERE file_date = '2021-04-18') AS no_team
+  FROM r
+)
+SELECT result_id, race_id, driver_id, constructor_id,
+       list_filter([CASE WHEN no_race THEN 'race' END, CASE WHEN no_circuit THEN 'circuit' END,
+                    CASE WHEN no_driver THEN 'driver' END, CASE WHEN no_team THEN 'constructor' END],
+                   lambda x: x IS NOT NULL) AS missing
+FROM flags WHERE no_race OR no_circuit OR no_driver OR no_team
+"""
+
+# ---------------------------------------------------------------- lap, pit stop and qualifying analytics
+
+# The latest drop's row per lap key; among differing rows of that drop the largest,
+# with NULL ordered below any value as in the job.
+_LAP_ORDER = ("(file_date, milliseconds IS NOT NULL, coalesce(milliseconds, 0), position IS NOT NULL, "
+              "coalesce(position, 0), time IS NOT NULL, coalesce(time, ''))")
+LATEST_LAPS_SQL = f"""
+SELECT race_id, driver_id, lap, r.position, r.time, r.milliseconds FROM (
+  SELECT race_id, driver_id, lap, arg_max(struct_pack(position, time, milliseconds), {_LAP_ORDER}) AS r
+  FROM lap_times GROUP BY race_id, driver_id, lap
+)
+"""
+
+LAP_TIME_SUMMARY_SQL = f"""
+SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_ms,
+       min(lap) FILTER (WHERE milliseconds = best) AS best_lap, avg(milliseconds) AS mean_ms,
+       sum(milliseconds) AS total_ms
+FROM (SELECT *, min(milliseconds) OVER (PARTITION BY race_id, driver_id) AS best FROM ({LATEST_LAPS_SQL}))
+GROUP BY race_id, driver_id
+"""
+
+FASTEST_LAPS_SQL = f"""
+WITH l AS (SELECT race_id, driver_id, lap, milliseconds FROM ({LATEST_LAPS_SQL}) WHERE milliseconds IS NOT NULL),
+rc AS (SELECT DISTINCT raceId, circuitId FROM races WHERE file_date = '2021-04-18'),
+lc AS (SELECT l.*, rc.circuitId FROM l JOIN rc ON rc.raceId = l.race_id)
+SELECT 'race' AS scope, race_id AS scope_id, race_id, driver_id, lap, milliseconds FROM l
+WHERE milliseconds = (SELECT min(milliseconds) FROM l l2 WHERE l2.race_id = l.race_id)
+UNION ALL
+SELECT 'circuit', circuitId, race_id, driver_id, lap, milliseconds FROM lc
+WHERE milliseconds = (SELECT min(milliseconds) FROM lc c2 WHERE c2.circuitId = lc.circuitId)
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+SELECT raceId, driverId, count(*) AS stops, sum(milliseconds) AS total_ms, max(milliseconds) AS longest_ms,
+       min(lap) AS first_lap
+FROM (SELECT DISTINCT * FROM pit_stops) GROUP BY raceId, driverId
+"""
+
+
+def _session_ms(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]+:[0-9]{{2}}\\.[0-9]{{3}}') THEN "
+            f"CAST(split_part({c}, ':', 1) AS BIGINT) * 60000 "
+            f"+ CAST(split_part(split_part({c}, ':', 2), '.', 1) AS BIGINT) * 1000 "
+            f"+ CAST(split_part({c}, '.', 2) AS BIGINT) END")
+
+
+QUALIFYING_PACE_GAP_SQL = f"""
+WITH q AS (
+  SELECT qualifyId, raceId, driverId,
+         CAST(least({_session_ms('q1')}, {_session_ms('q2')}, {_session_ms('q3')}) AS INTEGER) AS best_ms
+  FROM (SELECT DISTINCT * FROM qualifying)
+)
+SELECT qualifyId, raceId, driverId, best_ms,
+       CAST(best_ms - min(best_ms) OVER (PARTITION BY raceId) AS INTEGER) AS gap_ms
+FROM q WHERE best_ms IS NOT NULL
+"""
