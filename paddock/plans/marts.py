@@ -78,15 +78,16 @@ def dimension(landed: Landed, name: str, through: str | None = None, only: str |
 
 
 def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                  constructors: DataFrame, at=None, same_drop: bool = True) -> DataFrame:
+                  constructors: DataFrame, at=None, same_drop: bool = True, distinct: bool = True) -> DataFrame:
     """Joins results to race, circuit, driver and team into the 16 race_results columns.
 
     Inner joins: orphan and NULL keys drop out, non-finishers stay. With
     ``same_drop`` every join also matches ``file_date``, so each result meets the
     dimensions of its own drop; otherwise the dimensions must hold one drop.
-    Identical joined rows count once. Circuits and teams are fixed-size lookup
-    tables and are broadcast; races and drivers grow with the data and are left
-    to the planner's size checks.
+    Identical joined rows count once (``distinct=False`` leaves that to a caller
+    that shuffles anyway). Circuits and teams are fixed-size lookup tables and
+    are broadcast; races and drivers grow with the data and are left to the
+    planner's size checks.
     """
     r = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", "file_date")
@@ -118,10 +119,11 @@ def widen_results(results: DataFrame, races: DataFrame, circuits: DataFrame, dri
         "driver_number", "driver_nationality", "team", "grid", "fastest_lap", "race_time", "points",
         "position", drop_run_time(at).alias("created_date"), "race_id",
     )
-    return out.distinct()
+    return out.distinct() if distinct else out
 
 
-def race_results_batches(landed: Landed, through: str | None = None, only: str | None = None, at=None) -> DataFrame:
+def race_results_batches(landed: Landed, through: str | None = None, only: str | None = None, at=None,
+                         distinct: bool = True) -> DataFrame:
     """The rows each drop's race_results run upserts, for the selected drops."""
     return widen_results(
         processed_results_batches(landed, through, only),
@@ -130,6 +132,7 @@ def race_results_batches(landed: Landed, through: str | None = None, only: str |
         dimension(landed, "drivers", through, only),
         dimension(landed, "constructors", through, only),
         at=at,
+        distinct=distinct,
     )
 
 
@@ -144,28 +147,38 @@ def check_unique_key(df: DataFrame, keys: list[str], what: str, ignore_null_keys
         raise DuplicateKeyError(f"{what}: several distinct source rows for key {dup[0].asDict()}")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date",
+                   fail_on_duplicates: str | None = None, distinct: bool = False) -> DataFrame:
     """Rows of the latest ``order_col`` per key; rows with a NULL key part all stay.
 
     This is the state an upsert-all leaves after applying batches in order.
+    With ``fail_on_duplicates`` (a table name for the message), two distinct rows
+    for one non-NULL key in the same batch make the query fail, as the upsert
+    would; the check rides in the same window (same partitioning, no extra pass).
+    With ``distinct``, identical rows count once: the rows are hash-partitioned
+    by the key once and both the de-duplication and the window reuse it.
     """
+    if distinct:
+        df = df.repartition(*keys).distinct()
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
-    latest = F.max(order_col).over(Window.partitionBy(*keys))
-    return (
-        df.withColumn("_latest", F.when(keyed, latest))
-        .where(~keyed | (F.col(order_col) == F.col("_latest")))
-        .drop("_latest")
-    )
+    part = Window.partitionBy(*keys)
+    out = df.withColumn("_latest", F.when(keyed, F.max(order_col).over(part)))
+    if fail_on_duplicates:
+        same_batch = F.count(F.lit(1)).over(part.orderBy(order_col).rangeBetween(0, 0))
+        message = F.lit(f"{fail_on_duplicates}: several distinct source rows for one key in one batch")
+        out = out.withColumn("_same", same_batch) \
+            .where(F.when(keyed & (F.col("_same") > 1), F.raise_error(message)).isNull()).drop("_same")
+    return out.where(~keyed | (F.col(order_col) == F.col("_latest"))).drop("_latest")
 
 
 def race_results(landed: Landed, through: str | None = None, at=None, check: bool = True) -> DataFrame:
     """race_results after one run per drop up to ``through``, upserted by (driver_name, race_id)."""
-    b = race_results_batches(landed, through, at=at)
-    if check:
-        check_unique_key(b, ["file_date", "driver_name", "race_id"], "race_results")
-    return latest_per_key(b, ["driver_name", "race_id"]).select(*RACE_RESULTS_COLUMNS)
+    b = race_results_batches(landed, through, at=at, distinct=False)
+    checked = "race_results" if check else None
+    return latest_per_key(b, ["driver_name", "race_id"], fail_on_duplicates=checked, distinct=True) \
+        .select(*RACE_RESULTS_COLUMNS)
 
 
 def rebuild_race_results(landed: Landed, through: str, at=None) -> DataFrame:
@@ -240,7 +253,7 @@ def constructor_standings(landed: Landed, through: str | None = None) -> DataFra
 
 
 def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame,
-                    base: int = 11) -> DataFrame:
+                    base: int = 11, distinct: bool = True) -> DataFrame:
     """Top-ten finishes scored ``base - position``, joined within each drop.
 
     ``points`` is truncated toward zero to an integer, as the table declares it.
@@ -255,19 +268,22 @@ def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame, co
     j = j.join(F.broadcast(co), (j.constructor_id == co.constructor_id) & (j.file_date == co._fd_co), "inner") \
         .drop(co.constructor_id)
     j = j.join(ra, (j.race_id == ra.race_id) & (j.file_date == ra._fd_ra), "inner").drop(ra.race_id)
-    return j.select(
+    out = j.select(
         "file_date", "race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
         F.col("points").cast("int").alias("points"),
         (F.lit(base) - F.col("position")).alias("calculated_points"),
-    ).distinct()
+    )
+    return out.distinct() if distinct else out
 
 
-def scored_finish_batches(landed: Landed, through: str | None = None, only: str | None = None) -> DataFrame:
+def scored_finish_batches(landed: Landed, through: str | None = None, only: str | None = None,
+                          distinct: bool = True) -> DataFrame:
     return scored_finishes(
         processed_results_batches(landed, through, only),
         dimension(landed, "races", through, only),
         dimension(landed, "drivers", through, only),
         dimension(landed, "constructors", through, only),
+        distinct=distinct,
     )
 
 
@@ -280,16 +296,21 @@ def calculated_race_results(landed: Landed, through: str | None = None, at=None,
     One aggregate with ``min_by``/``max_by`` (partial aggregation before the
     shuffle) replaces the chain of merges.
     """
-    b = scored_finish_batches(landed, through).withColumn("_run", drop_run_time(at))
-    if check:
-        check_unique_key(b, ["file_date", "driver_id", "race_id"], "calculated_race_results")
+    # One hash partitioning by the merge key serves the de-duplication and the aggregate.
+    b = scored_finish_batches(landed, through, distinct=False).repartition("driver_id", "race_id").distinct() \
+        .withColumn("_run", drop_run_time(at))
     first = F.struct("race_year", "team_name", "driver_name", "_run")
     last = F.struct("position", "points", "calculated_points", "_run")
     agg = b.groupBy("driver_id", "race_id").agg(
         F.min_by(first, "file_date").alias("f"),
         F.max_by(last, "file_date").alias("l"),
         F.count(F.lit(1)).alias("n"),
+        F.size(F.collect_set("file_date")).alias("_drops"),
     )
+    if check:
+        # Batch rows are distinct, so more rows than drops means two different rows in one drop.
+        message = F.lit("calculated_race_results: several distinct source rows for one key in one batch")
+        agg = agg.where(F.when(F.col("n") != F.col("_drops"), F.raise_error(message)).isNull())
     return agg.select(
         F.col("f.race_year").alias("race_year"), F.col("f.team_name").alias("team_name"), "driver_id",
         F.col("f.driver_name").alias("driver_name"), "race_id",
