@@ -339,3 +339,21 @@ def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def lap_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_time_anomalies(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
+
+
+# ---------------------------------------------------------------- ratings
+
+
+def head_to_head_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Link-analysis score over who finished ahead of whom, over race_results through the last drop."""
+    from paddock.plans import ratings
+
+    return ratings.head_to_head_rank(marts.race_results(landed(spark, folder), LAST_DROP))
+
+
+def predict_points_finish(spark: SparkSession, folder: str) -> DataFrame:
+    """Points-finish probabilities for 2016-2020 from a model trained on seasons up to 2015."""
+    from paddock.plans import prediction
+
+    scored, _auc = prediction.predict_points_finish(marts.race_results(landed(spark, folder), LAST_DROP))
+    return scored
