@@ -406,3 +406,27 @@ SELECT qualifyId, raceId, driverId, best_ms,
        CAST(best_ms - min(best_ms) OVER (PARTITION BY raceId) AS INTEGER) AS gap_ms
 FROM q WHERE best_ms IS NOT NULL
 """
+
+# ---------------------------------------------------------------- added team reports
+
+TEAM_RELIABILITY_SQL = f"""
+SELECT race_year, team, count(*) AS starts, count(position) AS classified,
+       count(position) / count(*) AS finish_rate
+FROM ({RACE_RESULTS_SQL}) GROUP BY race_year, team
+"""
+
+TEAMMATE_BATTLES_SQL = f"""
+WITH rr AS (
+  SELECT *, coalesce(position, 1073741824) AS p FROM ({RACE_RESULTS_SQL})
+  WHERE driver_name IS NOT NULL AND team IS NOT NULL
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY race_id, team) AS cars,
+         rank() OVER (PARTITION BY race_id, team ORDER BY p) AS rk,
+         count(*) OVER (PARTITION BY race_id, team, p) AS ties
+  FROM rr
+)
+SELECT race_year, team, driver_name, count(*) AS shared_races,
+       count(*) FILTER (WHERE rk = 1 AND ties = 1 AND position IS NOT NULL) AS ahead_of_teammates
+FROM ranked WHERE cars >= 2 GROUP BY race_year, team, driver_name
+"""

@@ -203,3 +203,31 @@ def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame, dr
     ), lambda x: x.isNotNull())
     return j.select("result_id", "race_id", "driver_id", "constructor_id", missing.alias("missing")) \
         .where(F.size("missing") > 0)
+
+
+def teammate_battles(race_results_df: DataFrame) -> DataFrame:
+    """Per season, team and driver: races shared with a teammate and races finished ahead of all of them.
+
+    The comparison is a rank within (race, team) - a handful of cars - so no
+    pairs are formed; a non-finisher counts as behind any classified teammate.
+    """
+    rr = race_results_df.where(F.col("driver_name").isNotNull() & F.col("team").isNotNull())
+    car = Window.partitionBy("race_id", "team")
+    j = rr.withColumn("_cars", F.count(F.lit(1)).over(car)) \
+        .withColumn("_pos", F.coalesce(F.col("position"), F.lit(1 << 30))) \
+        .withColumn("_rank", F.rank().over(car.orderBy("_pos"))) \
+        .withColumn("_ties", F.count(F.lit(1)).over(car.orderBy("_pos").rangeBetween(0, 0)))
+    shared = j.where(F.col("_cars") >= 2)
+    return shared.groupBy("race_year", "team", "driver_name").agg(
+        F.count(F.lit(1)).alias("shared_races"),
+        F.count_if((F.col("_rank") == 1) & (F.col("_ties") == 1) & F.col("position").isNotNull())
+        .alias("ahead_of_teammates"),
+    )
+
+
+def team_reliability(race_results_df: DataFrame) -> DataFrame:
+    """Per season and team: cars started, cars classified and the share classified."""
+    return race_results_df.groupBy("race_year", "team").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count("position").alias("classified"),
+    ).withColumn("finish_rate", F.col("classified") / F.col("starts"))
