@@ -14,11 +14,12 @@ they are not counted as conflicting matches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.changes import check_one_source_row_per_target, upsert_all
+from paddock.operators.changes import MergeConflictError, upsert_all
 from paddock.sources.tables import (
     read_table,
     remove_own_folder,
@@ -29,18 +30,72 @@ from paddock.sources.tables import (
 )
 
 
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_values(source: DataFrame, partition_by: str) -> list:
+    """The distinct partition values a batch has rows for: one per touched partition, never rows."""
+    return [r[0] for r in source.select(partition_by).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, values) -> DataFrame:
+    """Reads only the given partition folders of a table (the partition column kept).
+
+    Listing a path-based table discovers every partition folder, which grows
+    with the table; reading the touched folders directly keeps the cost of an
+    upsert proportional to its batch. Folders that do not exist yet are skipped.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    folders = []
+    for v in values:
+        name = DEFAULT_PARTITION if v is None else str(v)
+        folder = f"{path.rstrip('/')}/{partition_by}={name}"
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        if hpath.getFileSystem(conf).exists(hpath):
+            folders.append(folder)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def touched_partition_filter(source: DataFrame, partition_by: str, values=None):
+    """A static filter on the partition column selecting the partitions ``source`` has rows for.
+
+    The distinct partition values of a batch (one per touched partition, never
+    rows) are brought to the driver so the scan of the target prunes folders at
+    planning time; a NULL partition value selects the default partition.
+    """
+    values = partition_values(source, partition_by) if values is None else values
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_by).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition_by).isNull()
+    return cond
+
+
 def touched_partitions(target: DataFrame, source: DataFrame, partition_by: str) -> DataFrame:
-    """Target rows in partitions the source has rows for (a NULL partition included).
+    """Target rows in partitions the source has rows for (a NULL partition included)."""
+    return target.where(touched_partition_filter(source, partition_by))
+
+
+_CONFLICT = "upsert: several source rows match one stored row"
+
 
-    An equality semi join on the partition column lets dynamic partition pruning
-    skip the other folders; the NULL partition is matched separately.
+def _with_conflict_check(new_rows: DataFrame, earlier: DataFrame, source: DataFrame, keys) -> DataFrame:
+    """Appends a branch that fails the write if two source rows share a key already stored.
+
+    The check runs inside the job that stages the new rows, so it costs no
+    separate pass over the target.
     """
-    parts = source.select(partition_by).distinct()
-    same = target.join(parts, partition_by, "left_semi")
-    has_null = source.where(F.col(partition_by).isNull()).limit(1).count() > 0
-    if has_null:
-        same = same.unionByName(target.where(F.col(partition_by).isNull()))
-    return same
+    repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
+    conflicts = repeated.join(earlier.select(*keys).distinct(), list(keys), "left_semi")
+    fail = F.raise_error(F.concat(F.lit(_CONFLICT + ", key "), F.to_json(F.struct(*keys))))
+    marker = conflicts.select(*[
+        (fail if i == 0 else F.lit(None)).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(new_rows.schema.fields)
+    ])
+    return new_rows.unionByName(marker)
 
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partition_by: str,
@@ -49,27 +104,44 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
     """Upserts ``source`` into the partitioned table at ``path`` (created on first use).
 
     Matched rows are replaced whole, unmatched source rows are added (repeats
-    included) and untouched partitions are not rewritten. ``current_drop`` names
-    the drop being loaded: stored rows already carrying it come from an earlier,
-    interrupted attempt of the same load and are simply replaced.
+    included) and untouched partitions are neither read nor rewritten.
+    ``current_drop`` names the drop being loaded: stored rows already carrying it
+    come from an earlier, interrupted attempt of the same load and are simply
+    replaced. Two source rows matching one stored row fail the load before
+    anything is replaced.
     """
     keys = list(keys)
     if not table_exists(spark, path):
         write_overwrite(source, path, partition_by)
         return
-    target = read_table(spark, path, schema)
-    touched = touched_partitions(target, source, partition_by)
-    if check:
-        earlier = touched if current_drop is None else touched.where(F.col("file_date") != current_drop)
-        check_one_source_row_per_target(earlier, source, keys, "upsert")
-    if current_drop is not None:
-        # Rows of this drop written by an interrupted attempt are superseded by the source.
-        touched = touched.where(F.col("file_date") != current_drop)
-    new_rows = upsert_all(touched, source, keys, check=False)
-    stage = staging_path(work_root, path.rstrip("/").rsplit("/", 1)[-1])
-    new_rows.write.mode("error").parquet(stage)
-    replace_partitions(read_table(spark, stage, new_rows.schema), path, partition_by)
-    remove_own_folder(spark, stage)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = read_partitions(spark, path, schema, partition_by, partition_values(source, partition_by))
+        if current_drop is not None:
+            # Rows of this drop written by an interrupted attempt are superseded by the source.
+            touched = touched.where(F.col("file_date") != current_drop)
+        new_rows = upsert_all(touched, source, keys, check=False)
+        if check:
+            new_rows = _with_conflict_check(new_rows, touched, source, keys)
+        stage = staging_path(work_root, path.rstrip("/").rsplit("/", 1)[-1])
+        try:
+            new_rows.write.mode("error").parquet(stage)
+        except Exception as e:
+            remove_own_folder(spark, stage)
+            if _CONFLICT in str(e):
+                raise MergeConflictError(_first_line(str(e), _CONFLICT)) from None
+            raise
+        replace_partitions(read_table(spark, stage, new_rows.schema), path, partition_by)
+        remove_own_folder(spark, stage)
+    finally:
+        source.unpersist()
+
+
+def _first_line(text: str, marker: str) -> str:
+    for line in text.splitlines():
+        if marker in line:
+            return line[line.index(marker):].strip()
+    return marker
 
 
 def replace_table_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str,
