@@ -40,6 +40,23 @@ def presentation_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/presentation/{table}"
 
 
+def storage_schema(ds: Dataset) -> T.StructType:
+    """The stored schema: the processed schema plus a bucket column when facts are bucketed."""
+    schema = processed_schema(ds)
+    if ds.storage_partition != ds.partition_by:
+        schema = T.StructType(list(schema.fields) + [T.StructField(ds.storage_partition, T.LongType())])
+    return schema
+
+
+def with_storage_partition(ds: Dataset, df: DataFrame) -> DataFrame:
+    """Adds the bucket column a bucketed dataset is stored by."""
+    if ds.storage_partition == ds.partition_by:
+        return df
+    from pyspark.sql import functions as F
+
+    return df.withColumn(ds.storage_partition, F.floor(F.col(ds.partition_by) / F.lit(ds.bucket_width)).cast("long"))
+
+
 def processed_schema(ds: Dataset) -> T.StructType:
     """The processed table's schema, derived from the raw declaration and the shaping."""
     raw = {f.name: f.dataType for f in ds.schema.fields}
@@ -55,12 +72,11 @@ def processed_schema(ds: Dataset) -> T.StructType:
     return T.StructType(fields + LINEAGE)
 
 
-def read_processed(spark: SparkSession, warehouse: str, dataset: str) -> DataFrame:
-    """A processed table with its declared column types (partition columns included)."""
-    ds = BY_NAME[dataset]
-    schema = processed_schema(ds)
-    df = read_table(spark, processed_path(warehouse, dataset), schema)
-    return df.select(*schema.fieldNames())
+def read_processed(spark: SparkSession, warehouse: str, dataset: str | Dataset) -> DataFrame:
+    """A processed table with its declared column types (partition columns included, buckets dropped)."""
+    ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
+    df = read_table(spark, processed_path(warehouse, ds.name), storage_schema(ds))
+    return df.select(*processed_schema(ds).fieldNames())
 
 
 @dataclass
@@ -86,22 +102,29 @@ def load_dataset(spark: SparkSession, raw_root: str, warehouse: str, dataset: st
     rows = raw.withColumn("file_date", F.lit(file_date))
     if ds.dedupe_key:
         rows = dedupe_by_race_driver(rows, ds.dedupe_key)
-    shaped = shape(ds, rows, data_source, at)
+    shaped = with_storage_partition(ds, shape(ds, rows, data_source, at))
     path = processed_path(warehouse, ds.name)
     if ds.write == "overwrite":
-        write_overwrite(shaped, path, ds.partition_by)
+        write_overwrite(shaped, path, ds.storage_partition)
     else:
-        upsert_table(spark, shaped, path, ds.merge_key, ds.partition_by, processed_schema(ds), warehouse,
+        upsert_table(spark, shaped, path, ds.merge_key, ds.storage_partition, storage_schema(ds), warehouse,
                      current_drop=file_date)
     if not count:
         return None
-    return LoadReport(ds.name, raw.count(), read_processed(spark, warehouse, ds.name).count())
+    return LoadReport(ds.name, raw.count(), read_processed(spark, warehouse, ds).count())
 
 
 def load_batch(spark: SparkSession, raw_root: str, warehouse: str, file_date: str, data_source: str,
-               at: dt.datetime | str | None = None) -> list[LoadReport]:
-    """Runs the eight loads of one drop in a fixed order; a failure stops the rest."""
-    return [load_dataset(spark, raw_root, warehouse, ds, file_date, data_source, at) for ds in LOAD_ORDER]
+               at: dt.datetime | str | None = None, bucket_width: int = 1) -> list[LoadReport]:
+    """Runs the eight loads of one drop in a fixed order; a failure stops the rest.
+
+    ``bucket_width`` above 1 stores the facts by race bucket rather than by race.
+    """
+    return [
+        load_dataset(spark, raw_root, warehouse, ds.with_bucket_width(bucket_width) if ds.write == "upsert" else ds,
+                     file_date, data_source, at)
+        for ds in LOAD_ORDER
+    ]
 
 
 def load_report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:

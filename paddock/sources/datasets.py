@@ -85,6 +85,23 @@ class Dataset:
     merge_key: tuple = ()
     partition_by: str | None = None
     dedupe_key: tuple = ()
+    # With a width above 1, facts are stored by ``<partition_by>_bucket = floor(<partition_by> / width)``
+    # instead of one folder per value: the key still decides the folder, so upserts stay
+    # partition-local, with width times fewer folders to list and write.
+    bucket_width: int = 1
+
+    def with_bucket_width(self, width: int) -> "Dataset":
+        """The same dataset stored with a coarser partition column."""
+        from dataclasses import replace
+
+        return replace(self, bucket_width=width)
+
+    @property
+    def storage_partition(self) -> str | None:
+        """The column the stored table is partitioned by."""
+        if self.partition_by and self.bucket_width > 1:
+            return f"{self.partition_by}_bucket"
+        return self.partition_by
 
 
 CIRCUITS = Dataset(
