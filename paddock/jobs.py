@@ -359,14 +359,6 @@ def predict_points_finish(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
-def season_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Race-by-race pairwise ratings within each season, everyone starting equal each season."""
-    from paddock.plans import ratings
-
-    lt = landed(spark, folder)
-    return ratings.season_elo_ratings(marts.race_results(lt, LAST_DROP), lt.races.where(F.col("file_date") == LAST_DROP))
-
-
 def teammate_battles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.teammate_battles(marts.race_results(landed(spark, folder), LAST_DROP))
 

@@ -73,63 +73,3 @@ def head_to_head_rank(race_results_df: DataFrame, damping: float = 0.85, toleran
     w = Window.orderBy(F.desc("score"))
     return rank_df.select("driver_name", F.col("r").alias("score")).withColumn("rank", F.rank().over(w))
 
-
-SEASON_ELO_SCHEMA = "race_year int, driver_name string, rating double, races long"
-# Every season's ratings start at this value and move by at most this factor per race.
-ELO_START = 1500.0
-ELO_K = 32.0
-
-
-def _season_elo(pdf):
-    """Pairwise ratings for one season's classified finishes, races in date order.
-
-    Everyone starts at ``ELO_START``. In a race with n >= 2 entrants and pre-race
-    ratings R: E_i = sum over others j of 1 / (1 + 10^((R_j - R_i) / 400)),
-    S_i = number of others with a larger position, and R_i += K (S_i - E_i) / (n - 1).
-    A name entered twice counts as two entrants whose updates are summed.
-    """
-    import numpy as np
-    import pandas as pd
-
-    start, k = ELO_START, ELO_K
-    ratings: dict[str, float] = {}
-    races: dict[str, int] = {}
-    pdf = pdf.sort_values(["race_order", "race_id"], kind="stable")
-    for _, race in pdf.groupby(["race_order", "race_id"], sort=False):
-        names = race["driver_name"].to_numpy()
-        pos = race["position"].to_numpy(dtype=float)
-        n = len(names)
-        for name in set(names):
-            races[name] = races.get(name, 0) + 1
-        if n < 2:
-            continue
-        r = np.array([ratings.get(x, start) for x in names])
-        expected = (1.0 / (1.0 + 10.0 ** ((r[None, :] - r[:, None]) / 400.0))).sum(axis=1) - 0.5
-        score = (pos[None, :] > pos[:, None]).sum(axis=1)
-        delta = k * (score - expected) / (n - 1)
-        for name, d in zip(names, delta):
-            ratings[name] = ratings.get(name, start) + d
-    year = int(pdf["race_year"].iloc[0])
-    return pd.DataFrame({
-        "race_year": year,
-        "driver_name": list(races),
-        "rating": [ratings.get(x, start) for x in races],
-        "races": [races[x] for x in races],
-    })
-
-
-def season_elo_ratings(race_results_df: DataFrame, races: DataFrame) -> DataFrame:
-    """Pairwise ratings that start equal every season and update race by race in date order.
-
-    Each season is an independent group of bounded size (its races times its
-    field), handed to an Arrow-batched pandas function; seasons run in parallel.
-    Race order is the race date (earliest listing of the race), then race id.
-    """
-    dates = races.groupBy(F.col("raceId").alias("race_id")).agg(F.min("date").alias("race_order"))
-    rows = (
-        race_results_df.where(F.col("position").isNotNull() & F.col("driver_name").isNotNull())
-        .select("race_year", "race_id", "driver_name", "position")
-        .join(dates, "race_id", "left")
-        .withColumn("race_order", F.coalesce(F.col("race_order"), F.lit("9999-12-31").cast("date")))
-    )
-    return rows.groupBy("race_year").applyInPandas(_season_elo, SEASON_ELO_SCHEMA)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from paddock.plans.ratings import ELO_K, ELO_START, head_to_head_rank, season_elo_ratings
+from paddock.plans.ratings import head_to_head_rank
 
 RR = "race_id bigint, race_year int, driver_name string, position int"
 RACES = [
@@ -45,33 +45,3 @@ def test_head_to_head_matches_dense_power_iteration(spark):
         assert abs(got[k] - want[k]) < 1e-8
     assert abs(sum(got.values()) - 1.0) < 1e-8
 
-
-def brute_force_elo(rows):
-    out = {}
-    for year in sorted({r[1] for r in rows}):
-        ratings, counts = {}, {}
-        for race in sorted({r[0] for r in rows if r[1] == year}):
-            field = [r for r in rows if r[0] == race and r[3] is not None and r[2] is not None]
-            for r in field:
-                counts[r[2]] = counts.get(r[2], 0) + 1
-            if len(field) < 2:
-                continue
-            pre = [ratings.get(r[2], ELO_START) for r in field]
-            for i, r in enumerate(field):
-                e = sum(1 / (1 + 10 ** ((pre[j] - pre[i]) / 400)) for j in range(len(field)) if j != i)
-                s = sum(1 for j in range(len(field)) if j != i and field[j][3] > r[3])
-                ratings[r[2]] = ratings.get(r[2], ELO_START) + ELO_K * (s - e) / (len(field) - 1)
-        for name, c in counts.items():
-            out[(year, name)] = (ratings.get(name, ELO_START), c)
-    return out
-
-
-def test_season_elo_matches_sequential_updates(spark):
-    rr = spark.createDataFrame(RACES, RR)
-    races = spark.createDataFrame([(i, f"2000-01-0{i}") for i in range(1, 6)], "raceId bigint, date string") \
-        .selectExpr("raceId", "CAST(date AS DATE) AS date")
-    got = {(r.race_year, r.driver_name): (r.rating, r.races) for r in season_elo_ratings(rr, races).collect()}
-    want = brute_force_elo(RACES)
-    assert set(got) == set(want)
-    for k in want:
-        assert abs(got[k][0] - want[k][0]) < 1e-9 and got[k][1] == want[k][1]
