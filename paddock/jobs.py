@@ -9,6 +9,8 @@ seasons are those of the standard reports.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from paddock.sources.datasets import DROP_DATES
 from paddock.sources.landed import TABLES, landed
 
 FIRST_DROP, SECOND_DROP, LAST_DROP = DROP_DATES
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- derived tables
@@ -205,7 +208,9 @@ def quarantine_bad_results(spark: SparkSession, folder: str, file_date: str = LA
         _raw(spark, folder, "drivers", file_date), _raw(spark, folder, "constructors", file_date))
     path = work_folder(spark, "quarantine-results")
     bad.write.mode("error").parquet(path)
-    return tables.read_table(spark, path, bad.schema)
+    stored = tables.read_table(spark, path, bad.schema)
+    log.info("quarantined results of %s by reason: %s", file_date, audit.reason_counts(stored))
+    return stored
 
 
 def partition_profile(spark: SparkSession, folder: str) -> DataFrame:

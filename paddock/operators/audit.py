@@ -78,6 +78,26 @@ def quarantine_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
         .where(F.col("reason").isNotNull())
 
 
+def clean_results(results: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The result rows that pass every quarantine check: the ones a load may take.
+
+    Quarantined rows carry their identifying columns, so the clean rows are an
+    anti join on the whole identity; NULL-keyed rows never pass the checks.
+    """
+    keys = ["resultId", "raceId", "driverId", "constructorId", "file_date"]
+    bad = quarantined.select(*keys).distinct()
+    cond = [results[k].eqNullSafe(bad[k]) for k in keys]
+    joined = cond[0]
+    for c in cond[1:]:
+        joined = joined & c
+    return results.join(bad, joined, "left_anti")
+
+
+def reason_counts(quarantined: DataFrame) -> dict[str, int]:
+    """Quarantined rows per reason (one small row per reason)."""
+    return {r.reason: r["count"] for r in quarantined.groupBy("reason").count().collect()}
+
+
 def late_rows(facts: dict[str, DataFrame], races: DataFrame, drops, race_key: dict[str, str]) -> DataFrame:
     """Fact rows that arrived in a later drop than the first drop on or after their race's date.
 
