@@ -366,7 +366,7 @@ SELECT race_id, driver_id, lap, r.position, r.time, r.milliseconds FROM (
 LAP_TIME_SUMMARY_SQL = f"""
 SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_ms,
        min(lap) FILTER (WHERE milliseconds = best) AS best_lap, avg(milliseconds) AS mean_ms,
-       sum(milliseconds) AS total_ms
+       CAST(sum(milliseconds) AS BIGINT) AS total_ms
 FROM (SELECT *, min(milliseconds) OVER (PARTITION BY race_id, driver_id) AS best FROM ({LATEST_LAPS_SQL}))
 GROUP BY race_id, driver_id
 """
@@ -383,7 +383,8 @@ WHERE milliseconds = (SELECT min(milliseconds) FROM lc c2 WHERE c2.circuitId = l
 """
 
 PIT_STOP_SUMMARY_SQL = """
-SELECT raceId, driverId, count(*) AS stops, sum(milliseconds) AS total_ms, max(milliseconds) AS longest_ms,
+SELECT raceId, driverId, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
+       max(milliseconds) AS longest_ms,
        min(lap) AS first_lap
 FROM (SELECT DISTINCT * FROM pit_stops) GROUP BY raceId, driverId
 """
