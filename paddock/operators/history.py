@@ -58,6 +58,7 @@ class RowHistory:
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.columns = schema.fieldNames()
+        self._log_cache: list | None = None
 
     # ------------------------------------------------------------ storage
 
@@ -75,8 +76,11 @@ class RowHistory:
         return read_table(self.spark, self._path("log"), LOG_SCHEMA)
 
     def _log_rows(self) -> list:
-        # The log holds one small row per version.
-        return self.log().orderBy("version").collect()
+        # The log holds one small row per version; it is read once and kept in step with
+        # this object's own commits (one writer per history, as for the tables).
+        if self._log_cache is None:
+            self._log_cache = self.log().orderBy("version").collect()
+        return self._log_cache
 
     def latest_version(self) -> int:
         rows = self._log_rows()
@@ -164,6 +168,7 @@ class RowHistory:
         n_open, n_closed = staged.count(), cstaged.count()
         entry = self.spark.createDataFrame([(version, operation, n_open, n_closed, now)], LOG_SCHEMA)
         entry.write.mode("append").parquet(self._path("log"))
+        self._log_cache = None
         remove_own_folder(self.spark, stage)
         remove_own_folder(self.spark, cstage)
         return version
