@@ -370,3 +370,11 @@ def teammate_battles(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return reports.team_reliability(marts.race_results(landed(spark, folder), LAST_DROP))
+
+
+def driver_lap_pace(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.driver_lap_pace(_raw(spark, folder, "lap_times"))
+
+
+def pit_stop_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pit_stop_delta(_raw(spark, folder, "pit_stops"), _raw(spark, folder, "lap_times"))

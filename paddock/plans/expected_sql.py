@@ -431,3 +431,24 @@ SELECT race_year, team, driver_name, count(*) AS shared_races,
        count(*) FILTER (WHERE rk = 1 AND ties = 1 AND position IS NOT NULL) AS ahead_of_teammates
 FROM ranked WHERE cars >= 2 GROUP BY race_year, team, driver_name
 """
+
+# ---------------------------------------------------------------- added lap analyses
+
+_TIMED_LAPS = f"SELECT * FROM ({LATEST_LAPS_SQL}) WHERE milliseconds IS NOT NULL"
+
+DRIVER_LAP_PACE_SQL = f"""
+WITH l AS ({_TIMED_LAPS}),
+d AS (SELECT race_id, driver_id, count(*) AS laps, median(milliseconds)::DOUBLE AS median_ms FROM l GROUP BY ALL),
+r AS (SELECT race_id, median(milliseconds)::DOUBLE AS race_median_ms FROM l GROUP BY ALL)
+SELECT d.race_id, d.driver_id, laps, median_ms, race_median_ms, median_ms / race_median_ms AS pace_ratio
+FROM d JOIN r USING (race_id)
+"""
+
+PIT_STOP_DELTA_SQL = f"""
+WITH l AS ({_TIMED_LAPS}),
+m AS (SELECT race_id, driver_id, median(milliseconds)::DOUBLE AS median_ms FROM l GROUP BY ALL),
+s AS (SELECT DISTINCT raceId AS race_id, driverId AS driver_id, stop, lap FROM pit_stops)
+SELECT s.race_id, s.driver_id, s.stop, s.lap, l.milliseconds AS pit_lap_ms, m.median_ms,
+       l.milliseconds - m.median_ms AS time_lost_ms
+FROM s JOIN l USING (race_id, driver_id, lap) JOIN m USING (race_id, driver_id)
+"""

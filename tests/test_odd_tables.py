@@ -13,7 +13,7 @@ RUNS = ["race_results", "driver_standings", "constructor_standings", "calculated
         "delete_results_where", "replace_race_partitions", "append_driver_rows", "dedupe_results",
         "duplicate_key_audit", "quarantine_bad_results", "late_delivery_audit", "upper_case_driver_ranges",
         "lap_time_summary", "fastest_laps", "pit_stop_summary", "qualifying_pace_gap", "lap_time_anomalies",
-        "teammate_battles", "team_reliability"]
+        "teammate_battles", "team_reliability", "driver_lap_pace", "pit_stop_delta"]
 CONFLICTS = ["upsert_lap_corrections", "merge_driver_updates", "record_driver_history"]
 
 
