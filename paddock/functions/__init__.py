@@ -4,13 +4,10 @@ from paddock.functions.columns import (
     all_of,
     combine_date_time,
     concat_strings,
-    count_if_equal,
     lap_time_ms,
     load_time,
-    null_safe_key_match,
     position_score,
     stamp_lineage,
-    truncate_to_int,
     upper_case,
 )
 
@@ -18,12 +15,9 @@ __all__ = [
     "all_of",
     "combine_date_time",
     "concat_strings",
-    "count_if_equal",
     "lap_time_ms",
     "load_time",
-    "null_safe_key_match",
     "position_score",
     "stamp_lineage",
-    "truncate_to_int",
     "upper_case",
 ]

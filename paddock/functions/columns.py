@@ -58,16 +58,6 @@ def position_score(position: str | Column, base: int = 11) -> Column:
     return F.lit(base) - _col(position)
 
 
-def count_if_equal(c: str | Column, value) -> Column:
-    """Counts rows where ``c = value``; 0 when there are none."""
-    return F.count_if(_col(c) == F.lit(value))
-
-
-def truncate_to_int(c: str | Column) -> Column:
-    """FLOAT to INT truncating toward zero, as a write into an INT column does."""
-    return _col(c).cast("int")
-
-
 def lap_time_ms(text: str | Column) -> Column:
     """Milliseconds of an ``m:ss.fff`` lap or session time; NULL for anything else.
 
@@ -83,11 +73,6 @@ def lap_time_ms(text: str | Column) -> Column:
     return F.when(ok & (F.length(F.regexp_extract(t, pattern, 1)) <= 9), value.cast("int"))
 
 
-def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition comparing keys with ``<=>`` (NULLs equal)."""
-    return all_of([left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def all_of(cs: list[Column]) -> Column:
     """AND of the given conditions."""
     return _and(cs)

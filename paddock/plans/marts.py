@@ -32,10 +32,6 @@ CALCULATED_COLUMNS = (
 )
 
 
-class DuplicateKeyError(RuntimeError):
-    """Several distinct source rows target one key of an upsert."""
-
-
 def _through(df: DataFrame, through: str | None, only: str | None = None) -> DataFrame:
     if only is not None:
         return df.where(F.col("file_date") == only)
@@ -136,17 +132,6 @@ def race_results_batches(landed: Landed, through: str | None = None, only: str |
     )
 
 
-def check_unique_key(df: DataFrame, keys: list[str], what: str, ignore_null_keys: bool = True) -> None:
-    """Fails when two distinct rows share a key (rows with a NULL key part are exempt)."""
-    d = df
-    if ignore_null_keys:
-        for k in keys:
-            d = d.where(F.col(k).isNotNull())
-    dup = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"{what}: several distinct source rows for key {dup[0].asDict()}")
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "file_date",
                    fail_on_duplicates: str | None = None, distinct: bool = False) -> DataFrame:
     """Rows of the latest ``order_col`` per key; rows with a NULL key part all stay.

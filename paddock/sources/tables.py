@@ -5,7 +5,6 @@ Paths are the source of truth; catalog entries are conveniences over them.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,12 +117,3 @@ def insert_select(spark: SparkSession, name: str, df: DataFrame) -> None:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme for local file-system checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
