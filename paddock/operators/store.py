@@ -14,6 +14,8 @@ they are not counted as conflicting matches.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +102,7 @@ def _with_conflict_check(new_rows: DataFrame, earlier: DataFrame, source: DataFr
 
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partition_by: str,
                  schema: T.StructType, work_root: str, current_drop: str | None = None,
-                 check: bool = True) -> None:
+                 check: bool = True) -> "UpsertReport":
     """Upserts ``source`` into the partitioned table at ``path`` (created on first use).
 
     Matched rows are replaced whole, unmatched source rows are added (repeats
@@ -108,15 +110,19 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
     ``current_drop`` names the drop being loaded: stored rows already carrying it
     come from an earlier, interrupted attempt of the same load and are simply
     replaced. Two source rows matching one stored row fail the load before
-    anything is replaced.
+    anything is replaced. Returns the partition values the batch touched and
+    their row counts afterwards, both known without listing the whole table.
     """
     keys = list(keys)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    values = partition_values(source, partition_by)
     if not table_exists(spark, path):
         write_overwrite(source, path, partition_by)
-        return
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = partition_counts(read_partitions(spark, path, schema, partition_by, values), partition_by)
+        source.unpersist()
+        return UpsertReport(values, counts)
     try:
-        touched = read_partitions(spark, path, schema, partition_by, partition_values(source, partition_by))
+        touched = read_partitions(spark, path, schema, partition_by, values)
         if current_drop is not None:
             # Rows of this drop written by an interrupted attempt are superseded by the source.
             touched = touched.where(F.col("file_date") != current_drop)
@@ -133,8 +139,24 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
             raise
         replace_partitions(read_table(spark, stage, new_rows.schema), path, partition_by)
         remove_own_folder(spark, stage)
+        counts = partition_counts(read_partitions(spark, path, schema, partition_by, values), partition_by)
     finally:
         source.unpersist()
+    return UpsertReport(values, counts)
+
+
+@dataclass
+class UpsertReport:
+    """What an upsert did: the partitions it touched and their row counts afterwards."""
+
+    partitions: list
+    counts: DataFrame  # (partition, rows), one row per touched partition
+
+
+def partition_counts(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Rows per partition value, as (partition, rows)."""
+    return rows.groupBy(F.col(partition_by).cast("long").alias("partition")).agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
 def _first_line(text: str, marker: str) -> str:

@@ -23,7 +23,7 @@ from paddock.operators.store import upsert_table
 from paddock.plans.shaping import dedupe_by_race_driver, shape
 from paddock.sources.datasets import BY_NAME, LOAD_ORDER, Dataset
 from paddock.sources.raw import read_drop
-from paddock.sources.tables import read_table, write_overwrite
+from paddock.sources.tables import read_table, table_exists, write_overwrite
 
 LINEAGE = [
     T.StructField("ingestion_date", T.TimestampType()),
@@ -40,6 +40,37 @@ def presentation_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/presentation/{table}"
 
 
+def manifest_path(warehouse: str, dataset: str, file_date: str) -> str:
+    """Where a fact load records the partitions its drop touched."""
+    return f"{warehouse.rstrip('/')}/_manifests/{dataset}/{file_date}"
+
+
+def write_manifest(spark: SparkSession, warehouse: str, ds: Dataset, file_date: str, values: list) -> None:
+    """Records the storage partitions one drop's load wrote (one small row per partition)."""
+    rows = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("partition", T.LongType())]))
+    rows.coalesce(1).write.mode("overwrite").parquet(manifest_path(warehouse, ds.name, file_date))
+
+
+def read_drop_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset, file_date: str) -> DataFrame:
+    """The processed rows that carry one drop's date, read from that drop's partitions only.
+
+    Facts are partitioned by race, not by drop, so without the load's manifest
+    the whole table would be scanned for the drop date.
+    """
+    from pyspark.sql import functions as F
+
+    from paddock.operators.store import read_partitions
+
+    ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
+    manifest = manifest_path(warehouse, ds.name, file_date)
+    if ds.write != "upsert" or not table_exists(spark, manifest):
+        return read_processed(spark, warehouse, ds).where(F.col("file_date") == file_date)
+    values = [r.partition for r in read_table(spark, manifest).collect()]
+    stored = read_partitions(spark, processed_path(warehouse, ds.name), storage_schema(ds), ds.storage_partition,
+                             values)
+    return stored.where(F.col("file_date") == file_date).select(*processed_schema(ds).fieldNames())
+
+
 def storage_schema(ds: Dataset) -> T.StructType:
     """The stored schema: the processed schema plus a bucket column when facts are bucketed."""
     schema = processed_schema(ds)
@@ -107,11 +138,58 @@ def load_dataset(spark: SparkSession, raw_root: str, warehouse: str, dataset: st
     if ds.write == "overwrite":
         write_overwrite(shaped, path, ds.storage_partition)
     else:
-        upsert_table(spark, shaped, path, ds.merge_key, ds.storage_partition, storage_schema(ds), warehouse,
-                     current_drop=file_date)
+        report = upsert_table(spark, shaped, path, ds.merge_key, ds.storage_partition, storage_schema(ds),
+                              warehouse, current_drop=file_date)
+        write_manifest(spark, warehouse, ds, file_date, report.partitions)
+        update_partition_counts(spark, warehouse, ds, report.partitions, report.counts)
     if not count:
         return None
-    return LoadReport(ds.name, raw.count(), read_processed(spark, warehouse, ds).count())
+    return LoadReport(ds.name, raw.count(), stored_rows(spark, warehouse, ds))
+
+
+def _count_path(warehouse: str, dataset: str) -> str:
+    return f"{warehouse.rstrip('/')}/_counts/{dataset}"
+
+
+COUNT_SCHEMA = T.StructType([T.StructField("partition", T.LongType()), T.StructField("rows", T.LongType())])
+
+
+def update_partition_counts(spark: SparkSession, warehouse: str, ds: Dataset, partitions: list,
+                            counts: DataFrame) -> None:
+    """Replaces the kept row counts of the partitions an upsert rewrote (one row per partition).
+
+    A load interrupted between its data and its counts leaves stale counts only
+    for the partitions it touched; running the load again recounts exactly those.
+    """
+    from pyspark.sql import functions as F
+
+    from paddock.operators.store import rewrite_table
+
+    path = _count_path(warehouse, ds.name)
+    present = [p for p in partitions if p is not None]
+    touched = F.col("partition").isin(present) if present else F.lit(False)
+    if len(present) < len(partitions):
+        touched = touched | F.col("partition").isNull()
+    old = read_table(spark, path, COUNT_SCHEMA) if table_exists(spark, path) else spark.createDataFrame([], COUNT_SCHEMA)
+    rewrite_table(spark, old.where(~touched).unionByName(counts.select("partition", "rows")), path, warehouse)
+
+
+def stored_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset) -> int:
+    """A processed table's row count: the kept count for facts, a metadata count otherwise.
+
+    Facts keep a row count per partition, refreshed for the partitions every
+    upsert rewrites, so reporting the total never lists the table.
+    """
+    ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
+    if not table_exists(spark, processed_path(warehouse, ds.name)):
+        return 0
+    kept = _count_path(warehouse, ds.name)
+    if ds.write == "upsert" and table_exists(spark, kept):
+        from pyspark.sql import functions as F
+
+        total = read_table(spark, kept, COUNT_SCHEMA).agg(F.sum("rows")).first()[0]
+        return int(total or 0)
+    return read_processed(spark, warehouse, ds).count()
 
 
 def load_batch(spark: SparkSession, raw_root: str, warehouse: str, file_date: str, data_source: str,

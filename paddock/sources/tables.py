@@ -103,10 +103,12 @@ def create_table_as_select(spark: SparkSession, name: str, df: DataFrame) -> Dat
     return spark.table(name)
 
 
-def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
+                  partition_by: str | None = None) -> None:
     """Declares an empty typed Parquet table at ``path`` if it does not exist yet."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
+    parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
 
 
 def insert_select(spark: SparkSession, name: str, df: DataFrame) -> None:

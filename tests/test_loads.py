@@ -65,3 +65,23 @@ def test_a_repeated_lap_matching_a_stored_lap_fails_the_load(spark, scratch):
         loads.load_dataset(spark, root, wh, "lap_times", "2021-03-28", "test", count=False)
     # Nothing was replaced by the failed load.
     assert loads.read_processed(spark, wh, "lap_times").count() == 1
+
+
+def test_kept_counts_are_right_after_an_interrupted_load_is_rerun(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from paddock.operators.store import upsert_table
+    from paddock.plans.shaping import shape
+    from paddock.sources.raw import read_drop
+
+    root, wh = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
+    stage(root)
+    loads.load_dataset(spark, root, wh, "lap_times", "2021-03-21", "test", count=False)
+    # The interrupted attempt wrote race 3's rows but never recorded its counts.
+    drop = read_drop(spark, root, LAP_TIMES, "2021-03-28").withColumn("file_date", F.lit("2021-03-28"))
+    upsert_table(spark, shape(LAP_TIMES, drop.where(F.col("race_id") == 3), "test"),
+                 loads.processed_path(wh, "lap_times"), LAP_TIMES.merge_key, "race_id",
+                 loads.storage_schema(LAP_TIMES), wh, current_drop="2021-03-28")
+    report = loads.load_dataset(spark, root, wh, "lap_times", "2021-03-28", "test")
+    assert report.stored_rows == loads.read_processed(spark, wh, "lap_times").count() == 5
+    assert report.drop_rows == 2
