@@ -33,6 +33,8 @@ from paddock.sources.tables import (
 
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Above this many touched partitions, listing the table once beats naming each folder.
+MAX_LISTED_PARTITIONS = 512
 
 
 def partition_values(source: DataFrame, partition_by: str) -> list:
@@ -46,7 +48,12 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partit
     Listing a path-based table discovers every partition folder, which grows
     with the table; reading the touched folders directly keeps the cost of an
     upsert proportional to its batch. Folders that do not exist yet are skipped.
+    A batch touching more than ``MAX_LISTED_PARTITIONS`` partitions reads the
+    table root with a partition filter instead.
     """
+    if len(values) > MAX_LISTED_PARTITIONS:
+        # A batch touching most of the table: one listing of the root and a partition filter.
+        return read_table(spark, path, schema).where(touched_partition_filter(None, partition_by, values))
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     folders = []
@@ -118,7 +125,8 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
     values = partition_values(source, partition_by)
     if not table_exists(spark, path):
         write_overwrite(source, path, partition_by)
-        counts = partition_counts(read_partitions(spark, path, schema, partition_by, values), partition_by)
+        counts = partition_counts(source, partition_by).persist(StorageLevel.MEMORY_AND_DISK)
+        counts.count()
         source.unpersist()
         return UpsertReport(values, counts)
     try:
@@ -137,9 +145,12 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
             if _CONFLICT in str(e):
                 raise MergeConflictError(_first_line(str(e), _CONFLICT)) from None
             raise
-        replace_partitions(read_table(spark, stage, new_rows.schema), path, partition_by)
+        staged = read_table(spark, stage, new_rows.schema)
+        # The staged rows are the new contents of exactly the touched partitions.
+        counts = partition_counts(staged, partition_by).persist(StorageLevel.MEMORY_AND_DISK)
+        counts.count()
+        replace_partitions(staged, path, partition_by)
         remove_own_folder(spark, stage)
-        counts = partition_counts(read_partitions(spark, path, schema, partition_by, values), partition_by)
     finally:
         source.unpersist()
     return UpsertReport(values, counts)

@@ -142,6 +142,7 @@ def load_dataset(spark: SparkSession, raw_root: str, warehouse: str, dataset: st
                               warehouse, current_drop=file_date)
         write_manifest(spark, warehouse, ds, file_date, report.partitions)
         update_partition_counts(spark, warehouse, ds, report.partitions, report.counts)
+        report.counts.unpersist()
     if not count:
         return None
     return LoadReport(ds.name, raw.count(), stored_rows(spark, warehouse, ds))

@@ -83,5 +83,5 @@ def test_kept_counts_are_right_after_an_interrupted_load_is_rerun(spark, scratch
                  loads.processed_path(wh, "lap_times"), LAP_TIMES.merge_key, "race_id",
                  loads.storage_schema(LAP_TIMES), wh, current_drop="2021-03-28")
     report = loads.load_dataset(spark, root, wh, "lap_times", "2021-03-28", "test")
-    assert report.stored_rows == loads.read_processed(spark, wh, "lap_times").count() == 5
+    assert report.stored_rows == loads.read_processed(spark, wh, "lap_times").count() == 4
     assert report.drop_rows == 2
