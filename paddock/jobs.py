@@ -34,18 +34,22 @@ def race_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Season driver standings (points, wins, rank) as stored after the runs through the last drop."""
     return marts.driver_standings(landed(spark, folder), LAST_DROP)
 
 
 def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Season team standings (points, wins, rank) as stored after the runs through the last drop."""
     return marts.constructor_standings(landed(spark, folder), LAST_DROP)
 
 
 def calculated_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-ten finishes scored 11 minus position, merged drop by drop with created and updated stamps."""
     return marts.calculated_race_results(landed(spark, folder), LAST_DROP)
 
 
 def rebuild_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """race_results rebuilt from every stored result with the dimensions of the last drop."""
     return marts.rebuild_race_results(landed(spark, folder), LAST_DROP)
 
 
@@ -62,34 +66,42 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dominant_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers of all time by mean score per scored finish, at least 50 scored finishes."""
     return reports.dominant_drivers(_scored(spark, folder), 50)
 
 
 def dominant_drivers_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """The dominant-driver measures within 2011-2020 and 2001-2010, the threshold applied per era."""
     return reports.dominant_drivers_by_era(_scored(spark, folder))
 
 
 def dominant_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams of all time by mean score per scored car finish, at least 100 scored finishes."""
     return reports.dominant_teams(_scored(spark, folder), 100)
 
 
 def dominant_teams_by_era(spark: SparkSession, folder: str) -> DataFrame:
+    """The dominant-team measures within 2011-2020 and 2001-2011, the threshold applied per era."""
     return reports.dominant_teams_by_era(_scored(spark, folder))
 
 
 def driver_dominance_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Dominant drivers with their rank by mean score (ties share a rank)."""
     return reports.driver_dominance_rank(_scored(spark, folder), 50)
 
 
 def team_dominance_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Dominant teams with their rank by mean score (ties share a rank)."""
     return reports.team_dominance_rank(_scored(spark, folder), 100)
 
 
 def top_driver_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Season-by-season scores of the ten best-ranked drivers, for a trend chart."""
     return reports.top_driver_trend(_scored(spark, folder), k=10)
 
 
 def top_team_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Season-by-season scores of the five best-ranked teams, for a trend chart."""
     return reports.top_team_trend(_scored(spark, folder), k=5)
 
 
@@ -114,23 +126,28 @@ def _latest_first_round(spark: SparkSession, folder: str) -> tuple[int, str]:
 
 
 def season_table(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
+    """One season's driver standings, by rank."""
     return reports.season_table(marts.driver_standings(landed(spark, folder), LAST_DROP), year)
 
 
 def season_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every standings row ranked first in its season, drivers and teams, ties included."""
     rr = marts.race_results(landed(spark, folder), LAST_DROP)
     return reports.season_leaders(marts.driver_standings_from(rr), marts.constructor_standings_from(rr))
 
 
 def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Career starts, wins, podiums, points, best finish and seasons per driver name."""
     return reports.driver_career_summary(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
 def grid_to_finish(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and best places gained from grid to finish per driver name."""
     return reports.grid_to_finish(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
 def team_changes_in_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers who drove for two or more teams in a season, with the teams and race count."""
     return reports.team_changes_in_season(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
@@ -161,15 +178,18 @@ def upsert_lap_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_missing_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The first drivers snapshot plus the last snapshot's drivers whose id it lacks."""
     return corrections.insert_missing_drivers(_raw(spark, folder, "drivers", FIRST_DROP),
                                               _raw(spark, folder, "drivers", LAST_DROP))
 
 
 def update_points_where(spark: SparkSession, folder: str) -> DataFrame:
+    """The first drop's results with top-ten points rewritten as 11 minus position."""
     return corrections.rescore_top_ten(_raw(spark, folder, "results", FIRST_DROP), base=11)
 
 
 def delete_results_where(spark: SparkSession, folder: str) -> DataFrame:
+    """The first drop's results without finishes outside the top ten or without points."""
     return corrections.delete_unscored(_raw(spark, folder, "results", FIRST_DROP))
 
 
@@ -182,11 +202,13 @@ def replace_race_partitions(spark: SparkSession, folder: str, file_date: str = L
 
 
 def append_driver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily driver update appended, by position, to a declared empty table."""
     return corrections.append_driver_rows(spark, _raw(spark, folder, "driver_updates"),
                                           work_folder(spark, "driver-rows"), DROP_DATES)
 
 
 def merge_driver_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily driver updates merged by id into a stored table, in date order."""
     work = work_folder(spark, "merged-drivers")
     return corrections.merge_driver_updates(spark, _raw(spark, folder, "driver_updates"), f"{work}/table",
                                             work, DROP_DATES)
@@ -198,6 +220,7 @@ def dedupe_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP)
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Race-driver pairs sent more than once across all results drops, with counts."""
     return audit.duplicate_key_audit(_raw(spark, folder, "results"), ["raceId", "driverId"])
 
 
@@ -214,15 +237,18 @@ def quarantine_bad_results(spark: SparkSession, folder: str, file_date: str = LA
 
 
 def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lap rows per race, highest race id first."""
     return audit.partition_profile(_raw(spark, folder, "lap_times"), "race_id")
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per table and drop, for load monitoring."""
     lt = landed(spark, folder)
     return audit.row_counts_by_drop({name: lt.table(name) for name in TABLES})
 
 
 def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that arrived after the first drop due for their race, per table and drop."""
     lt = landed(spark, folder)
     facts = {"results": lt.results, "lap_times": lt.lap_times, "pit_stops": lt.pit_stops, "qualifying": lt.qualifying}
     keys = {"results": "raceId", "lap_times": "race_id", "pit_stops": "raceId", "qualifying": "raceId"}
@@ -282,10 +308,12 @@ def start_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_driver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The row history of the daily driver merges (versions 0 to 3)."""
     return _driver_history(spark, folder).history()
 
 
 def table_as_of_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """The merged driver table as it stood at a version (2 by default)."""
     return _driver_history(spark, folder).as_of_version(version)
 
 
@@ -297,6 +325,7 @@ def table_as_of_time(spark: SparkSession, folder: str, version: int = 2) -> Data
 
 
 def change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of the merged driver table with commit time, operation and row counts."""
     return _driver_history(spark, folder).changes()
 
 
@@ -310,6 +339,7 @@ def restore_deleted_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_history(spark: SparkSession, folder: str, retain_hours: float = 0) -> DataFrame:
+    """The driver history after purging states closed before the retention horizon."""
     h = _driver_history(spark, folder)
     h.expire(retain_hours)
     return h.history()
@@ -319,30 +349,37 @@ def expire_history(spark: SparkSession, folder: str, retain_hours: float = 0) ->
 
 
 def lap_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps, best lap, mean and total lap time per race and driver."""
     return laps.lap_time_summary(_raw(spark, folder, "lap_times"))
 
 
 def fastest_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """The fastest lap of every race and of every circuit, ties included."""
     return laps.fastest_laps(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races", LAST_DROP))
 
 
 def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops, total and longest stop time and first stop lap per race and driver."""
     return laps.pit_stop_summary(_raw(spark, folder, "pit_stops"))
 
 
 def qualifying_pace_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each qualifying entry's best session time and its gap to pole."""
     return laps.qualifying_pace_gap(_raw(spark, folder, "qualifying"))
 
 
 def approx_distinct_drivers_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct drivers with lap times per season (HyperLogLog)."""
     return laps.approx_distinct_drivers_by_season(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
 def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Lap count and approximate median and 90th percentile lap time per circuit."""
     return laps.approx_lap_time_quantiles(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
 def lap_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps flagged as abnormal for their driver, race and circuit, with a reason."""
     return laps.lap_time_anomalies(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
@@ -365,16 +402,20 @@ def predict_points_finish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def teammate_battles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, team and driver: races shared with a teammate and races ahead of all of them."""
     return reports.teammate_battles(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
 def team_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and team: cars started, cars classified and the share classified."""
     return reports.team_reliability(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
 def driver_lap_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race and driver: median lap time against the race's median lap time."""
     return laps.driver_lap_pace(_raw(spark, folder, "lap_times"))
 
 
 def pit_stop_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Time lost to each pit stop against the driver's median lap in that race."""
     return laps.pit_stop_delta(_raw(spark, folder, "pit_stops"), _raw(spark, folder, "lap_times"))
