@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import chat, decontamination, line_dedup, mixing, quality
+from paddock.llm import chat, decontamination, line_dedup, mixing, quality, similarity_join
 from paddock.llm.storage import stored, table
 from paddock.llm.text import word_count
 
@@ -52,3 +52,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group each document belongs to: linked are those that share 90 % of their three-word shingles."""
+    found = similarity_join.similar_documents(table(spark, folder, "documents"), n=3, percent=90)
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
