@@ -20,20 +20,20 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _flat(edges: DataFrame) -> bool:
+    """Whether every id links to one other at most, which links no further."""
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.lit(None).cast("long").alias("b")))
+    seen = ends.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"), (F.count(F.lit(1)) > F.count("b")).alias("root"))
+    return seen.where("least <> most OR (root AND least IS NOT NULL)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is named by its smallest id.
 
     Every step writes its links to the shared checkpoint folder. Ids with many links are summed up
     before they are shuffled. The number of steps grows with the logarithm of the longest path.
     """
-    a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges, before = stored(links.where("a <> b").select(a, b).distinct(), "links"), None
-    while True:
-        state = edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _flat(edges):
         edges = stored(_star(_star(edges, large=True), large=False), "links")
-    roots = edges.select("b").distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-        roots.select(F.col("b").alias("id"), F.col("b").alias("component")))
+    return edges.unionByName(edges.select(F.col("b").alias("a"), "b").distinct()).toDF("id", "component")

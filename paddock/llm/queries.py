@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import chat, decontamination, line_dedup, mixing, quality, similarity_join
+from paddock.llm import chat, decontamination, language, licenses, line_dedup, mixing, pseudonyms, quality, similarity_join, warc
 from paddock.llm.storage import stored, table
 from paddock.llm.text import word_count
+from paddock.session import work_folder
 
 
 def formatted_chat(turns: DataFrame) -> DataFrame:
@@ -58,3 +59,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group each document belongs to: linked are those that share 90 % of their three-word shingles."""
     found = similarity_join.similar_documents(table(spark, folder, "documents"), n=3, percent=90)
     return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts with personal data replaced by pseudonyms, and how many values were replaced."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymised(documents, key="paddock")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with the words that differ from the usual wording."""
+    return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that never sees a third of them (``held_out``)."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit_language_model(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language.predicted_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives and read back in order of URL. Their ids stand for the time of capture."""
+    archives = work_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id")), archives)
+    return warc.capture_index(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -238,7 +238,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     open_pairs = x.join(y, "signature").where("a > b AND component_a <> component_b").select("a", "b").unionByName(
         _open_pairs_of_large_groups(placed(stars.where("large"), "a"), percent)).distinct()
     more = compared(stored(open_pairs, "open-pairs"), sets, percent).where("linked").select("a", "b")
-    components = stored(connected_components(links.unionByName(more)), "components").withColumnRenamed("id", "_id")
+    components = stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)), "components").withColumnRenamed("id", "_id")
 
     of_class = classes.select("id", *(F.col(k).alias(f"_{k}") for k in keys))
     equal = (F.col("size") == F.col("_size")) & (F.col("key1") == F.col("_key1")) & (F.col("key2") == F.col("_key2"))
