@@ -36,11 +36,11 @@ def gram_counts(text: str) -> np.ndarray:
     for start in range(0, len(text), PIECE):
         codes = np.frombuffer(text[start:start + PIECE + 2].encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         codes = np.where((codes < 97) | (codes > 122) & (codes < 128), np.uint64(32), codes)
-        grams = np.zeros(len(codes), np.uint64)
+        grams, found = np.zeros(len(codes), np.uint64), []
         for n in range(1, 4):
             grams = grams[:len(codes) - n + 1] * np.uint64(0x100000001B3) + codes[n - 1:] + np.uint64(n)
-            hashed = (grams[:PIECE] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)
-            counts += np.bincount(hashed.astype(np.int64), minlength=FEATURES)
+            found.append((grams[:PIECE] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49))
+        counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=FEATURES)
     return counts
 
 
