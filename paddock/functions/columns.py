@@ -62,15 +62,16 @@ def lap_time_ms(text: str | Column) -> Column:
     """Milliseconds of an ``m:ss.fff`` lap or session time; NULL for anything else.
 
     One or more minute digits, exactly two second digits and three fraction digits.
+    Times beyond the range of an int (about 35,791 minutes) are NULL too.
     """
     t = _col(text)
     pattern = r"^(\d+):(\d{2})\.(\d{3})$"
     ok = t.rlike(pattern)
-    minutes = F.regexp_extract(t, pattern, 1).cast("long")
-    seconds = F.regexp_extract(t, pattern, 2).cast("long")
-    millis = F.regexp_extract(t, pattern, 3).cast("long")
+    minutes = F.when(ok, F.regexp_extract(t, pattern, 1)).try_cast("decimal(38,0)")
+    seconds = F.regexp_extract(t, pattern, 2).try_cast("long")
+    millis = F.regexp_extract(t, pattern, 3).try_cast("long")
     value = minutes * 60000 + seconds * 1000 + millis
-    return F.when(ok & (F.length(F.regexp_extract(t, pattern, 1)) <= 9), value.cast("int"))
+    return value.try_cast("int")
 
 
 def all_of(cs: list[Column]) -> Column:

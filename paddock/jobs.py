@@ -54,8 +54,8 @@ def rebuild_race_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def affected_seasons(spark: SparkSession, folder: str, file_date: str = SECOND_DROP) -> DataFrame:
-    """race_results rows of every season the second drop touched."""
-    return marts.affected_seasons(marts.race_results(landed(spark, folder), LAST_DROP), file_date)
+    """race_results, as built through the drop, of every season that it touched."""
+    return marts.affected_seasons(marts.race_results(landed(spark, folder), file_date), file_date)
 
 
 # ---------------------------------------------------------------- reports
@@ -201,17 +201,23 @@ def replace_race_partitions(spark: SparkSession, folder: str, file_date: str = L
         spark, res.where(F.col("file_date") < file_date), res.where(F.col("file_date") == file_date), path)
 
 
+def _update_days(spark: SparkSession, folder: str) -> list[str]:
+    """The days that driver updates arrived on, in order; one value per day."""
+    days = _raw(spark, folder, "driver_updates").select("file_date").distinct().orderBy("file_date")
+    return [r.file_date for r in days.collect()]
+
+
 def append_driver_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily driver update appended, by position, to a declared empty table."""
     return corrections.append_driver_rows(spark, _raw(spark, folder, "driver_updates"),
-                                          work_folder(spark, "driver-rows"), DROP_DATES)
+                                          work_folder(spark, "driver-rows"), _update_days(spark, folder))
 
 
 def merge_driver_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The daily driver updates merged by id into a stored table, in date order."""
     work = work_folder(spark, "merged-drivers")
     return corrections.merge_driver_updates(spark, _raw(spark, folder, "driver_updates"), f"{work}/table",
-                                            work, DROP_DATES)
+                                            work, _update_days(spark, folder))
 
 
 def dedupe_results(spark: SparkSession, folder: str, file_date: str = LAST_DROP) -> DataFrame:
@@ -297,7 +303,7 @@ def season_snapshot_table(spark: SparkSession, folder: str, year: int = 2020) ->
 
 def _driver_history(spark: SparkSession, folder: str):
     return corrections.record_driver_history(spark, _raw(spark, folder, "driver_updates"),
-                                             work_folder(spark, "driver-history"), DROP_DATES)
+                                             work_folder(spark, "driver-history"), _update_days(spark, folder))
 
 
 def start_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,13 +97,18 @@ class RowHistory:
         if not table_exists(self.spark, self._path("opened")):
             return self.spark.createDataFrame([], self._opened_schema())
         return read_table(self.spark, self._path("opened"), self._opened_schema()) \
-            .where(F.col("valid_from") <= latest)
+            .where((F.col("valid_from") <= latest) & ~self._without("rows_opened", "valid_from"))
 
     def _closed(self) -> DataFrame:
         latest = self.latest_version()
         if not table_exists(self.spark, self._path("closed")):
             return self.spark.createDataFrame([], CLOSED_SCHEMA)
-        return read_table(self.spark, self._path("closed"), CLOSED_SCHEMA).where(F.col("valid_to") <= latest)
+        return read_table(self.spark, self._path("closed"), CLOSED_SCHEMA) \
+            .where((F.col("valid_to") <= latest) & ~self._without("rows_closed", "valid_to"))
+
+    def _without(self, count: str, version: str) -> Column:
+        """Rows of versions that have none by the log: an interrupted commit left them behind."""
+        return F.col(version).isin([r.version for r in self._log_rows() if not r[count]])
 
     # ------------------------------------------------------------ reads
 
@@ -235,6 +240,9 @@ class RowHistory:
             raise HistoryError("nothing to expire")
         horizon = _naive(log[-1].changed_at) - dt.timedelta(hours=retain_hours)
         expired_versions = [r.version for r in log if _naive(r.changed_at) <= horizon]
+        # First of all, expired versions become unreadable: a stop while purging leaves none half there.
+        mark = self.spark.createDataFrame([(horizon, log[-1].version)], EXPIRY_SCHEMA)
+        mark.write.mode("append").parquet(self._path("expiry"))
         if expired_versions:
             cutoff = max(expired_versions)
             closed = self._closed()
@@ -243,8 +251,6 @@ class RowHistory:
             keep_closed = closed.where(F.col("valid_to") > cutoff)
             _rewrite(self.spark, keep_open, self._path("opened"), "valid_from", self.folder)
             _rewrite(self.spark, keep_closed, self._path("closed"), "valid_to", self.folder)
-        mark = self.spark.createDataFrame([(horizon, log[-1].version)], EXPIRY_SCHEMA)
-        mark.write.mode("append").parquet(self._path("expiry"))
         return horizon
 
 

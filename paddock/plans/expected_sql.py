@@ -183,6 +183,7 @@ GROUP BY race_year, driver_name HAVING count(DISTINCT team) >= 2
 """
 
 AFFECTED_SEASONS_SQL = f"""
+WITH results AS (SELECT * FROM main.results WHERE file_date <= '2021-03-28')
 SELECT * FROM ({RACE_RESULTS_SQL}) rr
 WHERE race_year IN (SELECT race_year FROM ({RACE_RESULTS_SQL}) WHERE file_date = '2021-03-28')
 """
@@ -447,7 +448,8 @@ FROM d JOIN r USING (race_id)
 PIT_STOP_DELTA_SQL = f"""
 WITH l AS ({_TIMED_LAPS}),
 m AS (SELECT race_id, driver_id, median(milliseconds)::DOUBLE AS median_ms FROM l GROUP BY ALL),
-s AS (SELECT DISTINCT raceId AS race_id, driverId AS driver_id, stop, lap FROM pit_stops)
+s AS (SELECT DISTINCT raceId AS race_id, driverId AS driver_id, stop, lap FROM pit_stops
+      QUALIFY rank() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1)
 SELECT s.race_id, s.driver_id, s.stop, s.lap, l.milliseconds AS pit_lap_ms, m.median_ms,
        l.milliseconds - m.median_ms AS time_lost_ms
 FROM s JOIN l USING (race_id, driver_id, lap) JOIN m USING (race_id, driver_id)

@@ -36,7 +36,7 @@ def head_to_head_rank(race_results_df: DataFrame, damping: float = 0.85, toleran
     each iteration's window runs without a shuffle when the rank vector (one row
     per name) is small enough for the planner to broadcast. The rank vector is
     checkpointed every iteration: the lineage stays one step long and a lost
-    executor recomputes one step.
+    executor recomputes one step. Scores that don't settle are an error.
     """
     spark = race_results_df.sparkSession
     by_race = Window.partitionBy("race_id").orderBy("position")
@@ -70,6 +70,8 @@ def head_to_head_rank(race_results_df: DataFrame, damping: float = 0.85, toleran
         rank_df = new.select("driver_name", "W", "r")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_iterations} iterations")
     w = Window.orderBy(F.desc("score"))
     return rank_df.select("driver_name", F.col("r").alias("score")).withColumn("rank", F.rank().over(w))
 

@@ -89,13 +89,10 @@ def team_dominance_rank(scored: DataFrame, min_races: int = 100) -> DataFrame:
 
 
 def trend(scored: DataFrame, name_col: str, ranked: DataFrame, rank_col: str, k: int) -> DataFrame:
-    """Yearly measures for names ranked at most ``k`` (ties may choose more), no yearly threshold.
-
-    The chosen names are at most k plus ties, so the semi join can broadcast them.
-    """
+    """Yearly measures for names ranked at most ``k`` (ties may choose more), no yearly threshold."""
     chosen = ranked.where((F.col(rank_col) <= k) & F.col(name_col).isNotNull()).select(name_col)
     return (
-        scored.join(F.broadcast(chosen), name_col, "left_semi")
+        scored.join(chosen, name_col, "left_semi")
         .groupBy("race_year", name_col)
         .agg(
             F.count(F.lit(1)).alias("total_races"),

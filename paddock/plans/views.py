@@ -13,18 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.plans import marts
 from paddock.sources.landed import Landed
 
-# Dominance per driver name over scored finishes, with the finish threshold bound as :min_races.
-DOMINANT_DRIVERS_QUERY = """
-SELECT driver_name,
-       count(1) AS total_races,
-       CAST(sum(calculated_points) AS BIGINT) AS total_points,
-       avg(calculated_points) AS avg_points
-FROM calculated_race_results
-GROUP BY driver_name
-HAVING count(1) >= :min_races
-ORDER BY avg_points DESC
-"""
-
 # One drop's touched seasons, every row of them, with the drop date bound as :file_date.
 AFFECTED_SEASONS_QUERY = """
 SELECT * FROM race_results

@@ -27,11 +27,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def partition_column_last(df: DataFrame, col: str) -> DataFrame:
-    """Moves one column to the end, where partitioned writes expect it."""
-    return df.select(*[c for c in df.columns if c != col], col)
-
-
 def write_overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replaces a table whole; with a partition column, one folder per value."""
     w = df

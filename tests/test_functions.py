@@ -45,10 +45,11 @@ def test_upper_case_uses_full_case_mapping(spark):
 
 
 def test_lap_time_ms_accepts_only_minutes_seconds_millis(spark):
-    texts = ["1:31.988", "12:03.004", "0:59.999", "\\N", "", None, "1:5.123", "91.988", "1:31.98", "x:31.988"]
+    texts = ["1:31.988", "12:03.004", "0:59.999", "\\N", "", None, "1:5.123", "91.988", "1:31.98", "x:31.988",
+             "99999:00.000", "9" * 40 + ":00.000"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(lap_time_ms("t")).collect()]
-    assert got == [91988, 723004, 59999, None, None, None, None, None, None, None]
+    assert got == [91988, 723004, 59999, None, None, None, None, None, None, None, None, None]
 
 
 def test_position_score(spark):
