@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
@@ -28,8 +28,10 @@ from paddock.llm.storage import stored
 
 #: Signatures of more classes than this are left out where a document has enough others.
 SMALL_GROUP = 8
+#: Sets that several documents have are broadcast up to this number.
+BROADCAST_CLASSES = 1_000_000
 #: What a nearly empty segment costs, in signatures: it matches many unrelated documents.
-COLLISION_COST = 100
+COLLISION_COST = 20
 
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -77,7 +79,7 @@ def segment_layout(largest: int, percent: int) -> tuple[int, int, int] | None:
     differences = (100 - percent) * 2 * largest // (100 + percent)
     if not differences:
         return None
-    spare = 2 + differences // 8
+    spare = 4 + differences // 3
     counts = differences + 1 + spare
 
     def cost(deletions: int) -> float:
@@ -98,12 +100,14 @@ def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]
     found, spares = [np.empty(0, np.uint64)], [0, 0]
     starts = _band_starts(percent)
     own = int(np.searchsorted(starts, len(hashes), "right")) - 1
-    for band in (own, own + 1) if len(hashes) else ():
+    # The layout goes by the larger set's band: the next one's counts too if a linked set can lie there.
+    reaches_next = len(hashes) * 100 // percent >= starts[own + 1]
+    for band in ((own, own + 1) if reaches_next else (own,)) if len(hashes) else ():
         layout = segment_layout(int(starts[band + 1]) - 1, percent)
         if not layout:
             continue
         segments, deletions, spare = layout
-        spares[band % 2] = spare // 2
+        spares[band % 2] = spare // 4
         edges = np.array([(i << 64) // segments for i in range(segments)], np.uint64)
         at = np.append(np.searchsorted(hashes, edges), len(hashes))
         values = _mixed(hashes + _M1)
@@ -113,9 +117,9 @@ def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]
         with_deletions = np.arange(segments) < deletions
         bits = np.where(with_deletions, np.uint64(1), np.uint64(0)) | np.uint64(2 * (band % 2))
         sign = lambda sums, i: _mixed(sums ^ place[i]) & ~np.uint64(3) | bits[i]
-        # Segments that are empty in both sets say little; half of the spare counts pays for leaving them out.
+        # Segments that are empty in both sets say little; most of the spare counts pay for leaving them out.
         empty = (sizes == 0) & ~with_deletions
-        kept = np.flatnonzero(~empty) if empty.sum() <= spare - spare // 2 else np.arange(segments)
+        kept = np.flatnonzero(~empty) if empty.sum() <= spare - spare // 4 else np.arange(segments)
         found.append(sign(sums[kept], kept))
         if deletions:
             of = np.repeat(np.arange(deletions), sizes[:deletions])
@@ -123,6 +127,14 @@ def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]
     return np.unique(np.concatenate(found)), spares
 
 
+def presence_bits(hashes: np.ndarray) -> np.ndarray:
+    """Which values the hashes have modulo a power of two that is at least twice their number, as bits."""
+    words = 1 << max(0, math.ceil(math.log2(max(1, len(hashes)) / 32)))
+    present = np.zeros(64 * words, bool)
+    present[hashes & np.uint64(64 * words - 1)] = True
+    return np.packbits(present, bitorder="little").view(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)))
@@ -143,15 +155,31 @@ def _rows(documents: DataFrame, schema: str, columns: Callable[[list[np.ndarray]
 
 
 def signed_documents(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, size, key1, key2, spare0, spare1, signatures); equal keys mean equal sets."""
+    """(doc_id, size, key1, key2, spare0, spare1, bits, signatures); equal keys mean equal sets."""
 
     def columns(sets):
         signed = [signatures(s, percent) for s in sets]
         total = lambda f: pa.array(np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
         return [pa.array([len(s) for s in sets], pa.int64()), total(lambda s: s), total(lambda s: _mixed(s + _M3)),
-                *(pa.array([spares[i] for _, spares in signed], pa.int32()) for i in (0, 1)), _lists([s for s, _ in signed])]
+                *(pa.array([spares[i] for _, spares in signed], pa.int32()) for i in (0, 1)),
+                _lists([presence_bits(s) for s in sets]), _lists([s for s, _ in signed])]
+
+    return _rows(documents, "doc_id long, size long, key1 long, key2 long, spare0 int, spare1 int, bits array<long>, signatures array<long>", columns, n)
+
+
+def possibly_linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b, ...) whose presence bits don't rule a link out.
 
-    return _rows(documents, "doc_id long, size long, key1 long, key2 long, spare0 int, spare1 int, signatures array<long>", columns, n)
+    Each bit that differs stands for another n-gram that only one of the two has. This settles most
+    chance matches without moving their sets.
+    """
+    side = lambda x: signed.select(F.col("doc_id").alias(f"_{x}"), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
+    joined = pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
+    # The longer of the two is folded to the length of the other.
+    differing = F.expr("""aggregate(sequence(0, least(size(bits_a), size(bits_b)) - 1), 0, (n, i) -> n + bit_count(
+        (bits_a[i] | if(size(bits_a) > size(bits_b), bits_a[i + size(bits_b)], 0L))
+        ^ (bits_b[i] | if(size(bits_b) > size(bits_a), bits_b[i + size(bits_a)], 0L))))""")
+    return joined.where(differing * (100 + percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select(*pairs.columns)
 
 
 def gram_sets(documents: DataFrame, ids: DataFrame, n: int) -> DataFrame:
@@ -205,17 +233,22 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     signed = stored(signed_documents(documents, n, percent), "signed-documents")
     keys = ["size", "key1", "key2"]
-    classes = stored(signed.where("size > 0").groupBy(*keys).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "equal-sets")
-
-    first = classes.select("id", "copies", *(F.col(k).alias(f"_{k}") for k in keys))
-    same = (F.col("doc_id") == F.col("id")) & (F.col("size") == F.col("_size")) & (F.col("key1") == F.col("_key1"))
+    classes = signed.where("size > 0").groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    repeated = stored(classes.where("copies > 1"), "repeated-sets")
+    equal = (F.col("size") == F.col("_size")) & (F.col("key1") == F.col("_key1")) & (F.col("key2") == F.col("_key2"))
+    if repeated.count() <= BROADCAST_CLASSES:
+        repeated = F.broadcast(repeated)
     odd = F.col("signature").bitwiseAND(F.lit(2)) > 0
-    entries = signed.join(first, same).select("id", "copies", "spare0", "spare1", F.explode("signatures").alias("signature")).select(
+    first = signed.where("size > 0").join(repeated, equal, "left").where("id IS NULL OR id = doc_id")
+    entries = first.select(F.col("doc_id").alias("id"), F.coalesce("copies", F.lit(1)).alias("copies"), "spare0", "spare1",
+                           F.explode("signatures").alias("signature")).select(
         "id", "copies", "signature", F.when(odd, F.col("spare1")).otherwise(F.col("spare0")).alias("spare"))
-    groups = entries.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("members"), F.max(F.struct("copies", (-F.col("id")).alias("minus_id"))).alias("most")).where("members > 1")
-    groups = groups.select("signature", (F.col("members") > SMALL_GROUP).alias("large"), (-F.col("most.minus_id")).alias("pivot"))
-    members = stored(entries.join(groups, "signature").select("id", "signature", "large", "pivot", "spare"), "signature-groups")
+    # Signatures are most of what is ever moved, so they are moved once: a window needs no second table to join.
+    group = Window.partitionBy("signature")
+    most = F.max(F.struct("copies", (-F.col("id")).alias("minus_id"))).over(group)
+    members = stored(entries.withColumns({"members": F.count(F.lit(1)).over(group), "most": most}).where("members > 1").select(
+        "id", "signature", (F.col("members") > SMALL_GROUP).alias("large"), (-F.col("most.minus_id")).alias("pivot"), "spare"), "signature-groups")
 
     # Signatures of large groups aren't needed where a document has enough others.
     weight = F.col("signature").bitwiseAND(F.lit(1)) + 1
@@ -224,6 +257,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     used = members.where("NOT large").unionByName(
         members.where("large").join(needed, (F.col("id") == F.col("_id")) & (odd == F.col("_odd")), "left_semi"))
     stars = stored(used.where("id <> pivot").groupBy(F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.bool_or("large").alias("large")), "pivot-pairs")
+    # What large groups leave open is found by its difference from the pivot, so these pairs all stay.
+    stars = stored(stars.where("large").unionByName(possibly_linked(stars.where("NOT large"), signed, percent)), "likely-pairs")
     sets = gram_sets(documents, stars.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), n)
     stars = stored(compared(stars, sets, percent), "pivot-differences")
     links = stars.where("linked").select("a", "b")
@@ -237,13 +272,13 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     x, y = (small.select("signature", F.col("id").alias(i), F.col("component").alias(f"component_{i}")) for i in ("a", "b"))
     open_pairs = x.join(y, "signature").where("a > b AND component_a <> component_b").select("a", "b").unionByName(
         _open_pairs_of_large_groups(placed(stars.where("large"), "a"), percent)).distinct()
-    more = compared(stored(open_pairs, "open-pairs"), sets, percent).where("linked").select("a", "b")
+    open_pairs = stored(possibly_linked(open_pairs, signed, percent), "open-pairs")
+    more_sets = gram_sets(documents, open_pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), n)
+    more = compared(open_pairs, more_sets, percent).where("linked").select("a", "b")
     components = stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)), "components").withColumnRenamed("id", "_id")
 
-    of_class = classes.select("id", *(F.col(k).alias(f"_{k}") for k in keys))
-    equal = (F.col("size") == F.col("_size")) & (F.col("key1") == F.col("_key1")) & (F.col("key2") == F.col("_key2"))
-    return (signed.select("doc_id", *keys).join(of_class, equal, "left").join(components, F.col("id") == F.col("_id"), "left")
-            .select("doc_id", "size", F.coalesce("component", "id", "doc_id").alias("component")))
+    return (signed.select("doc_id", *keys).join(repeated, equal, "left").withColumn("id", F.coalesce("id", "doc_id")).join(components, F.col("id") == F.col("_id"), "left")
+            .select("doc_id", "size", F.coalesce("component", "id").alias("component")))
 
 
 def one_of_each_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
