@@ -30,6 +30,8 @@ from paddock.llm.storage import stored
 SMALL_GROUP = 8
 #: Sets that several documents have are broadcast up to this number.
 BROADCAST_CLASSES = 1_000_000
+#: About so many sets are looked at for signatures that many sets have: those seen this often.
+SAMPLED_SETS, SEEN_OFTEN = 20_000, 16
 #: What a nearly empty segment costs, in signatures: it matches many unrelated documents.
 COLLISION_COST = 20
 
@@ -223,6 +225,34 @@ def _open_pairs_of_large_groups(stars: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
 
 
+def _frequent_signatures(sets: DataFrame, many: int) -> DataFrame:
+    """(_signature): signatures that a large share of the ``many`` sets have.
+
+    They come from a sample, which bounds their number. Which ones are found only decides how a
+    group is brought together, not who its members are.
+    """
+    seen = sets.sample(min(1.0, SAMPLED_SETS / max(1, many)), seed=1).select(F.explode("signatures").alias("_signature"))
+    return stored(seen.groupBy("_signature").count().where(F.col("count") >= SEEN_OFTEN).select("_signature"), "frequent-signatures")
+
+
+def _signature_groups(entries: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(id, signature, large, pivot, spare) of all ``entries`` whose signature another set has too.
+
+    The pivot is the set with the most copies, of those the smallest id. Signatures are most of what
+    is ever moved, so they are moved once, by a window. Those in ``frequent`` would crowd a task:
+    their members stay where they are, and only each task's totals are moved.
+    """
+    known = F.col("signature") == F.col("_signature")
+    totals = {"members": F.count(F.lit(1)), "most": F.max(F.struct("copies", (-F.col("id")).alias("minus_id")))}
+    group = Window.partitionBy("signature")
+    rare = entries.join(F.broadcast(frequent), known, "left_anti").withColumns({k: v.over(group) for k, v in totals.items()})
+    often = entries.join(F.broadcast(frequent), known, "left_semi")
+    summed = often.groupBy(F.col("signature").alias("_signature")).agg(*(v.alias(k) for k, v in totals.items()))
+    often = often.join(F.broadcast(summed), known).drop("_signature")
+    return rare.unionByName(often).where("members > 1").select(
+        "id", "signature", (F.col("members") > SMALL_GROUP).alias("large"), (-F.col("most.minus_id")).alias("pivot"), "spare")
+
+
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, size, component): each document's number of distinct n-grams, and the smallest doc_id linked to it.
 
@@ -244,11 +274,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     entries = first.select(F.col("doc_id").alias("id"), F.coalesce("copies", F.lit(1)).alias("copies"), "spare0", "spare1",
                            F.explode("signatures").alias("signature")).select(
         "id", "copies", "signature", F.when(odd, F.col("spare1")).otherwise(F.col("spare0")).alias("spare"))
-    # Signatures are most of what is ever moved, so they are moved once: a window needs no second table to join.
-    group = Window.partitionBy("signature")
-    most = F.max(F.struct("copies", (-F.col("id")).alias("minus_id"))).over(group)
-    members = stored(entries.withColumns({"members": F.count(F.lit(1)).over(group), "most": most}).where("members > 1").select(
-        "id", "signature", (F.col("members") > SMALL_GROUP).alias("large"), (-F.col("most.minus_id")).alias("pivot"), "spare"), "signature-groups")
+    members = stored(_signature_groups(entries, _frequent_signatures(first, signed.count())), "signature-groups")
 
     # Signatures of large groups aren't needed where a document has enough others.
     weight = F.col("signature").bitwiseAND(F.lit(1)) + 1
