@@ -202,11 +202,15 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs_of_large_groups(stars: DataFrame, percent: int) -> DataFrame:
-    """(a, b): pairs that may be linked, of which one at least isn't linked to the pivot both were compared with.
+    """(a, b): pairs that may be linked, of which one at least isn't in the pivot's component.
 
-    Such sets share an n-gram that the pivot lacks; or the second is smaller than the pivot, and
-    they share one of the first few n-grams that it lacks. ``stars`` are compared pairs (a, the
-    pivot b) with a's component.
+    That one isn't linked to the pivot. So if the two are linked, they share an n-gram that the pivot
+    lacks; or the second is smaller than the pivot, and they share one of the first few n-grams that
+    it lacks. ``stars`` are compared pairs (a, the pivot b) with a's component, and whether b's is
+    another (apart).
+
+    A set's differences from the pivot are listed in one order for all sets. Linked sets differ by so
+    few n-grams that the first difference they share is near the start of both lists.
     """
     c = (100 - percent) / (100 + percent)
     more, less = F.size("added"), F.size("removed")
@@ -214,11 +218,13 @@ def _open_pairs_of_large_groups(stars: DataFrame, percent: int) -> DataFrame:
     first = less - F.floor((less + more + c * (less - more)) / 2 - 1e-9).cast("int")
     few = F.when(less > more, F.slice("removed", F.lit(1), F.greatest(first, F.lit(1)))).otherwise(F.array().cast("array<long>"))
     gram = lambda of, lacking: F.transform(of, lambda g: F.struct(F.lit(lacking).alias("lacking"), g.alias("gram")))
+    size = F.col("size_b") + more - less
+    start = F.floor(size * (100 - percent) / percent).cast("int") + 1
     side = lambda x, removed: stars.select(
-        F.col("a").alias(f"id_{x}"), F.col("b").alias("pivot"), "linked", F.col("component").alias(f"component_{x}"),
-        more.alias(f"more_{x}"), less.alias(f"less_{x}"), (F.col("size_b") + more - less).alias(f"size_{x}"),
-        F.explode(F.concat(gram(F.col("added"), False), gram(removed, True))).alias("shared"))
-    pairs = side("x", F.col("removed")).where("NOT linked").drop("linked").join(side("y", few).drop("linked"), ["pivot", "shared"])
+        F.col("a").alias(f"id_{x}"), F.col("b").alias("pivot"), "apart", F.col("component").alias(f"component_{x}"),
+        more.alias(f"more_{x}"), less.alias(f"less_{x}"), size.alias(f"size_{x}"),
+        F.explode(F.slice(F.concat(gram(F.col("added"), False), gram(removed, True)), F.lit(1), start)).alias("shared"))
+    pairs = side("x", F.col("removed")).where("apart").drop("apart").join(side("y", few).drop("apart"), ["pivot", "shared"])
     # Sets that share no added n-gram differ by all of those, and by the surplus of removed ones.
     near = F.expr(f"NOT shared.lacking OR more_x + more_y + abs(less_x - less_y) <= {c} * (size_x + size_y) + 1e-6")
     return (pairs.where("component_x <> component_y").where(near)
@@ -296,8 +302,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
 
     small = stored(placed(members.where("NOT large AND id <> pivot"), "id").select("signature", "id", "component"), "small-groups")
     x, y = (small.select("signature", F.col("id").alias(i), F.col("component").alias(f"component_{i}")) for i in ("a", "b"))
+    large = placed(placed(stars.where("large"), "b").withColumnRenamed("component", "of_pivot"), "a").withColumn("apart", F.col("component") != F.col("of_pivot"))
     open_pairs = x.join(y, "signature").where("a > b AND component_a <> component_b").select("a", "b").unionByName(
-        _open_pairs_of_large_groups(placed(stars.where("large"), "a"), percent)).distinct()
+        _open_pairs_of_large_groups(large, percent)).distinct()
     open_pairs = stored(possibly_linked(open_pairs, signed, percent), "open-pairs")
     more_sets = gram_sets(documents, open_pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), n)
     more = compared(open_pairs, more_sets, percent).where("linked").select("a", "b")
