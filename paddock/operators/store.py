@@ -33,8 +33,6 @@ from paddock.sources.tables import (
 
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Above this many touched partitions, listing the table once beats naming each folder.
-MAX_LISTED_PARTITIONS = 512
 
 
 def partition_values(source: DataFrame, partition_by: str) -> list:
@@ -42,27 +40,19 @@ def partition_values(source: DataFrame, partition_by: str) -> list:
     return [r[0] for r in source.select(partition_by).distinct().collect()]
 
 
+def partition_folder(path: str, partition_by: str, value) -> str:
+    """Where a table keeps the rows of one partition value."""
+    return f"{path.rstrip('/')}/{partition_by}={DEFAULT_PARTITION if value is None else value}"
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, values) -> DataFrame:
     """Reads only the given partition folders of a table (the partition column kept).
 
     Listing a path-based table discovers every partition folder, which grows
     with the table; reading the touched folders directly keeps the cost of an
     upsert proportional to its batch. Folders that do not exist yet are skipped.
-    A batch touching more than ``MAX_LISTED_PARTITIONS`` partitions reads the
-    table root with a partition filter instead.
     """
-    if len(values) > MAX_LISTED_PARTITIONS:
-        # A batch touching most of the table: one listing of the root and a partition filter.
-        return read_table(spark, path, schema).where(touched_partition_filter(None, partition_by, values))
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    folders = []
-    for v in values:
-        name = DEFAULT_PARTITION if v is None else str(v)
-        folder = f"{path.rstrip('/')}/{partition_by}={name}"
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        if hpath.getFileSystem(conf).exists(hpath):
-            folders.append(folder)
+    folders = [f for f in (partition_folder(path, partition_by, v) for v in values) if table_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
@@ -178,11 +168,22 @@ def _first_line(text: str, marker: str) -> str:
 
 
 def replace_table_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str,
-                             work_root: str) -> None:
-    """Overwrites the partitions present in ``rows`` through a staging folder; others keep their files."""
+                             work_root: str, touched=()) -> None:
+    """Overwrites the partitions present in ``rows`` through a staging folder; others keep their files.
+
+    ``touched`` names partition values that ``rows`` is the whole new contents
+    of: those it has no row for are overwritten with an empty file, because a
+    dynamic overwrite leaves a partition without new rows as it was.
+    """
     stage = staging_path(work_root, path.rstrip("/").rsplit("/", 1)[-1])
     rows.write.mode("error").parquet(stage)
-    replace_partitions(read_table(spark, stage, rows.schema), path, partition_by)
+    staged = read_table(spark, stage, rows.schema)
+    left_empty = set(touched) - set(partition_values(staged, partition_by)) if touched else ()
+    replace_partitions(staged, path, partition_by)
+    nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != partition_by]))
+    for folder in (partition_folder(path, partition_by, v) for v in left_empty):
+        if table_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
     remove_own_folder(spark, stage)
 
 
