@@ -204,27 +204,23 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _open_pairs_of_large_groups(stars: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs that may be linked, of which one at least isn't in the pivot's component.
 
-    That one isn't linked to the pivot. So if the two are linked, they share an n-gram that the pivot
-    lacks; or the second is smaller than the pivot, and they share one of the first few n-grams that
-    it lacks. ``stars`` are compared pairs (a, the pivot b) with a's component, and whether b's is
-    another (apart).
-
-    A set's differences from the pivot are listed in one order for all sets. Linked sets differ by so
-    few n-grams that the first difference they share is near the start of both lists.
+    ``stars`` are compared pairs (a, the pivot b) with a's component, and whether b's is another
+    (apart). A set that is apart isn't linked to the pivot. So a set linked to it shares over half of
+    its own differences from the pivot with it, more or less by what their sizes differ. All sets list
+    their differences in one order; the first shared one is then near the start of both lists.
     """
     c = (100 - percent) / (100 + percent)
     more, less = F.size("added"), F.size("removed")
-    # If s of the n-grams removed from a set are shared, its first (removed - s + 1) hold one of them.
-    first = less - F.floor((less + more + c * (less - more)) / 2 - 1e-9).cast("int")
-    few = F.when(less > more, F.slice("removed", F.lit(1), F.greatest(first, F.lit(1)))).otherwise(F.array().cast("array<long>"))
-    gram = lambda of, lacking: F.transform(of, lambda g: F.struct(F.lit(lacking).alias("lacking"), g.alias("gram")))
     size = F.col("size_b") + more - less
-    start = F.floor(size * (100 - percent) / percent).cast("int") + 1
-    side = lambda x, removed: stars.select(
+    # Linked sets differ by this many n-grams at most, so all others of a set's differences are shared.
+    apart = F.floor(size * (100 - percent) / percent).cast("int") + 1
+    other = F.least(apart, more + less - F.floor((less + more + c * (less - more)) / 2 - 1e-9).cast("int"))
+    gram = lambda of, lacking: F.transform(of, lambda g: F.struct(F.lit(lacking).alias("lacking"), g.alias("gram")))
+    side = lambda x, start: stars.select(
         F.col("a").alias(f"id_{x}"), F.col("b").alias("pivot"), "apart", F.col("component").alias(f"component_{x}"),
         more.alias(f"more_{x}"), less.alias(f"less_{x}"), size.alias(f"size_{x}"),
-        F.explode(F.slice(F.concat(gram(F.col("added"), False), gram(removed, True)), F.lit(1), start)).alias("shared"))
-    pairs = side("x", F.col("removed")).where("apart").drop("apart").join(side("y", few).drop("apart"), ["pivot", "shared"])
+        F.explode(F.slice(F.concat(gram(F.col("added"), False), gram(F.col("removed"), True)), F.lit(1), F.greatest(start, F.lit(0)))).alias("shared"))
+    pairs = side("x", apart).where("apart").drop("apart").join(side("y", other).drop("apart"), ["pivot", "shared"])
     # Sets that share no added n-gram differ by all of those, and by the surplus of removed ones.
     near = F.expr(f"NOT shared.lacking OR more_x + more_y + abs(less_x - less_y) <= {c} * (size_x + size_y) + 1e-6")
     return (pairs.where("component_x <> component_y").where(near)
