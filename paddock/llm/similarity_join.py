@@ -201,28 +201,57 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(*pairs.columns, "linked", F.size("grams_b").alias("size_b"), "added", "removed"))
 
 
-def _open_pairs_of_large_groups(stars: DataFrame, percent: int) -> DataFrame:
-    """(a, b): pairs that may be linked, of which one at least isn't in the pivot's component.
+def _about_centres(stars: DataFrame, percent: int) -> DataFrame:
+    """(pivot, id, size, extra, lacking, excess): members of large groups by their differences from the group's centre.
 
-    ``stars`` are compared pairs (a, the pivot b) with a's component, and whether b's is another
-    (apart). A set that is apart isn't linked to the pivot. So a set linked to it shares over half of
-    its own differences from the pivot with it, more or less by what their sizes differ. All sets list
-    their differences in one order; the first shared one is then near the start of both lists.
+    ``stars`` are compared pairs (a, the pivot b). The centre has the n-grams that more than half of
+    the members have, as far as members differ. Two members are linked if their ``excess`` add up to
+    no more than 2 * (100 + percent) for each difference that they share.
     """
-    c = (100 - percent) / (100 + percent)
-    more, less = F.size("added"), F.size("removed")
-    size = F.col("size_b") + more - less
+    members = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id"), (F.col("size_b") + F.size("added") - F.size("removed")).alias("size"), "added", "removed")
+    none = F.array().cast("array<long>")
+    pivots = stars.groupBy(F.col("b").alias("pivot")).agg(F.first("b").alias("id"), F.first("size_b").alias("size"), F.count(F.lit(1)).alias("others"))
+    changed = members.select("pivot", F.explode(F.concat(
+        *(F.transform(c, lambda g: F.struct(F.lit(c).alias("change"), g.alias("gram"))) for c in ("added", "removed")))).alias("x"))
+    usual = changed.groupBy("pivot", "x").count().join(pivots.select("pivot", "others"), "pivot").where("2 * count > others + 1")
+    of = lambda c: F.collect_list(F.when(F.col("x.change") == c, F.col("x.gram"))).alias(f"usually_{c}")
+    centres = usual.groupBy(F.col("pivot").alias("_pivot")).agg(of("added"), of("removed"))
+    all_members = members.unionByName(pivots.select("pivot", "id", "size", none.alias("added"), none.alias("removed")))
+    joined = all_members.join(centres, F.col("pivot") == F.col("_pivot"), "left").withColumns(
+        {f"usually_{c}": F.coalesce(f"usually_{c}", none) for c in ("added", "removed")})
+    beyond = lambda x, y: F.concat(F.array_except(x, f"usually_{x}"), F.array_except(f"usually_{y}", y))
+    return joined.select("pivot", "id", "size", beyond("added", "removed").alias("extra"), beyond("removed", "added").alias("lacking")).withColumn(
+        "excess", (100 + percent) * (F.size("extra") + F.size("lacking")) - (100 - percent) * F.col("size"))
+
+
+def _with_nearest(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with nearest, the member that is nearest to the centre, its excess, and whether they are linked."""
+    nearest = members.groupBy(F.col("pivot").alias("_pivot")).agg(F.min(F.struct("excess", "id", "extra", "lacking")).alias("n"))
+    shared = F.size(F.array_intersect("extra", "n.extra")) + F.size(F.array_intersect("lacking", "n.lacking"))
+    return members.join(nearest, F.col("pivot") == F.col("_pivot")).select(
+        *members.columns, F.col("n.id").alias("nearest"), F.col("n.excess").alias("least"),
+        (F.col("excess") + F.col("n.excess") <= 2 * (100 + percent) * shared).alias("linked"))
+
+
+def _open_pairs_of_large_groups(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs that may be linked, of which one at least isn't in the component of its group's nearest member.
+
+    ``members`` come with their component, and whether that of the nearest member is another (apart).
+    A set that is apart isn't linked to the nearest one, so it can only be linked to sets that share
+    differences from the centre with it. All sets list their differences in one order, what the
+    centre lacks first, which few others have; the first shared one is then near the start of both lists.
+    """
+    count = F.size("extra") + F.size("lacking")
+    shared = lambda excess: F.ceil(excess / (2 * (100 + percent))).cast("int")
     # Linked sets differ by this many n-grams at most, so all others of a set's differences are shared.
-    apart = F.floor(size * (100 - percent) / percent).cast("int") + 1
-    other = F.least(apart, more + less - F.floor((less + more + c * (less - more)) / 2 - 1e-9).cast("int"))
-    gram = lambda of, lacking: F.transform(of, lambda g: F.struct(F.lit(lacking).alias("lacking"), g.alias("gram")))
-    side = lambda x, start: stars.select(
-        F.col("a").alias(f"id_{x}"), F.col("b").alias("pivot"), "apart", F.col("component").alias(f"component_{x}"),
-        more.alias(f"more_{x}"), less.alias(f"less_{x}"), size.alias(f"size_{x}"),
-        F.explode(F.slice(F.concat(gram(F.col("added"), False), gram(F.col("removed"), True)), F.lit(1), F.greatest(start, F.lit(0)))).alias("shared"))
-    pairs = side("x", apart).where("apart").drop("apart").join(side("y", other).drop("apart"), ["pivot", "shared"])
-    # Sets that share no added n-gram differ by all of those, and by the surplus of removed ones.
-    near = F.expr(f"NOT shared.lacking OR more_x + more_y + abs(less_x - less_y) <= {c} * (size_x + size_y) + 1e-6")
+    surplus = count - F.floor(F.col("size") * (100 - percent) / percent).cast("int")
+    apart = F.greatest(F.lit(1), surplus, shared(F.col("excess") + F.col("least")))
+    other = F.greatest(F.lit(1), surplus, shared(F.col("excess") + F.greatest("least", 1 - F.col("least"))))
+    side = lambda x, least_shared: members.select(
+        F.col("id").alias(f"id_{x}"), "pivot", "apart", F.col("component").alias(f"component_{x}"), F.col("excess").alias(f"excess_{x}"), count.alias(f"count_{x}"),
+        F.explode(F.slice(F.concat(F.array_sort("extra"), F.array_sort("lacking")), F.lit(1), F.greatest(F.lit(0), count - least_shared + 1))).alias("gram"))
+    pairs = side("x", apart).where("apart").drop("apart").join(side("y", other).drop("apart"), ["pivot", "gram"])
+    near = F.col("excess_x") + F.col("excess_y") <= 2 * (100 + percent) * F.least("count_x", "count_y")
     return (pairs.where("component_x <> component_y").where(near)
             .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
 
@@ -289,8 +318,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     stars = stored(stars.where("large").unionByName(possibly_linked(stars.where("NOT large"), signed, percent)), "likely-pairs")
     sets = gram_sets(documents, stars.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), n)
     stars = stored(compared(stars, sets, percent), "pivot-differences")
-    links = stars.where("linked").select("a", "b")
-    found = stored(connected_components(links), "pivot-components")
+    unsettled = stars.where("large AND NOT linked").select(F.col("b").alias("_b")).distinct()
+    large = stored(_with_nearest(stored(_about_centres(stars.where("large").join(unsettled, F.col("b") == F.col("_b"), "left_semi"), percent), "about-centres"), percent), "large-groups")
+    links = stars.where("linked").select("a", "b").unionByName(large.where("linked AND id <> nearest").select(F.col("id").alias("a"), F.col("nearest").alias("b")))
+    found = stored(connected_components(links), "star-components")
 
     def placed(df: DataFrame, column: str) -> DataFrame:
         return df.join(found.select(F.col("id").alias("_id"), "component"), F.col(column) == F.col("_id"), "left").withColumn(
@@ -298,7 +329,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
 
     small = stored(placed(members.where("NOT large AND id <> pivot"), "id").select("signature", "id", "component"), "small-groups")
     x, y = (small.select("signature", F.col("id").alias(i), F.col("component").alias(f"component_{i}")) for i in ("a", "b"))
-    large = placed(placed(stars.where("large"), "b").withColumnRenamed("component", "of_pivot"), "a").withColumn("apart", F.col("component") != F.col("of_pivot"))
+    large = placed(placed(large.drop("linked"), "nearest").withColumnRenamed("component", "of_nearest"), "id").withColumn("apart", F.col("component") != F.col("of_nearest"))
     open_pairs = x.join(y, "signature").where("a > b AND component_a <> component_b").select("a", "b").unionByName(
         _open_pairs_of_large_groups(large, percent)).distinct()
     open_pairs = stored(possibly_linked(open_pairs, signed, percent), "open-pairs")
