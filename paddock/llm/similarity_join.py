@@ -32,6 +32,8 @@ SMALL_GROUP = 8
 BROADCAST_CLASSES = 1_000_000
 #: About so many sets are looked at for signatures that many sets have: those seen this often.
 SAMPLED_SETS, SEEN_OFTEN = 20_000, 16
+#: A large group's centre is taken from about so many of its members.
+CENTRE_MEMBERS = 64
 #: What a nearly empty segment costs, in signatures: it matches many unrelated documents.
 COLLISION_COST = 20
 
@@ -205,15 +207,17 @@ def _about_centres(stars: DataFrame, percent: int) -> DataFrame:
     """(pivot, id, size, extra, lacking, excess): members of large groups by their differences from the group's centre.
 
     ``stars`` are compared pairs (a, the pivot b). The centre has the n-grams that more than half of
-    the members have, as far as members differ. Two members are linked if their ``excess`` add up to
+    some members have. All members are described from there, so which ones it was taken from decides
+    how short the descriptions are, not which links are found. Two members are linked if their ``excess`` add up to
     no more than 2 * (100 + percent) for each difference that they share.
     """
     members = stars.select(F.col("b").alias("pivot"), F.col("a").alias("id"), (F.col("size_b") + F.size("added") - F.size("removed")).alias("size"), "added", "removed")
     none = F.array().cast("array<long>")
     pivots = stars.groupBy(F.col("b").alias("pivot")).agg(F.first("b").alias("id"), F.first("size_b").alias("size"), F.count(F.lit(1)).alias("others"))
-    changed = members.select("pivot", F.explode(F.concat(
+    some = members.join(pivots.select("pivot", "others"), "pivot").where(F.pmod(F.xxhash64("id"), "others") < CENTRE_MEMBERS)
+    changed = some.select("pivot", F.explode(F.concat(
         *(F.transform(c, lambda g: F.struct(F.lit(c).alias("change"), g.alias("gram"))) for c in ("added", "removed")))).alias("x"))
-    usual = changed.groupBy("pivot", "x").count().join(pivots.select("pivot", "others"), "pivot").where("2 * count > others + 1")
+    usual = changed.groupBy("pivot", "x").count().join(some.groupBy("pivot").agg(F.count(F.lit(1)).alias("of")), "pivot").where("2 * count > of + 1")
     of = lambda c: F.collect_list(F.when(F.col("x.change") == c, F.col("x.gram"))).alias(f"usually_{c}")
     centres = usual.groupBy(F.col("pivot").alias("_pivot")).agg(of("added"), of("removed"))
     all_members = members.unionByName(pivots.select("pivot", "id", "size", none.alias("added"), none.alias("removed")))
@@ -249,9 +253,10 @@ def _open_pairs_of_large_groups(members: DataFrame, percent: int) -> DataFrame:
     other = F.greatest(F.lit(1), surplus, shared(F.col("excess") + F.greatest("least", 1 - F.col("least"))))
     side = lambda x, least_shared: members.select(
         F.col("id").alias(f"id_{x}"), "pivot", "apart", F.col("component").alias(f"component_{x}"), F.col("excess").alias(f"excess_{x}"), count.alias(f"count_{x}"),
-        F.explode(F.slice(F.concat(F.array_sort("extra"), F.array_sort("lacking")), F.lit(1), F.greatest(F.lit(0), count - least_shared + 1))).alias("gram"))
+        F.posexplode(F.slice(F.concat(F.array_sort("extra"), F.array_sort("lacking")), F.lit(1), F.greatest(F.lit(0), count - least_shared + 1))).alias(f"at_{x}", "gram"))
     pairs = side("x", apart).where("apart").drop("apart").join(side("y", other).drop("apart"), ["pivot", "gram"])
-    near = F.col("excess_x") + F.col("excess_y") <= 2 * (100 + percent) * F.least("count_x", "count_y")
+    # The first difference that two sets share leaves room for enough others after it.
+    near = F.col("excess_x") + F.col("excess_y") <= 2 * (100 + percent) * F.least(F.col("count_x") - F.col("at_x"), F.col("count_y") - F.col("at_y"))
     return (pairs.where("component_x <> component_y").where(near)
             .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
 
