@@ -8,7 +8,7 @@ n-gram. How many segments there are depends on the size band of the larger set.
 Documents with equal sets are one class from the start. In each signature's group, every member is
 compared with one, the pivot; most groups are connected then. What is left is compared exactly: all
 unconnected pairs in small groups, and in large groups the pairs that share a difference from the
-pivot. No group is ever expanded into all its pairs.
+group's centre. No group is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
