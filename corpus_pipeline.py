@@ -31,7 +31,10 @@ def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by 80 % equal five-word shingles."""
+    """The last document of each group linked by 80 % equal five-word shingles.
+
+    Shared lines stay in the last document that has them, so the two stages prefer the same one.
+    """
     return similarity_join.one_of_each_group(docs, n=5, percent=80)
 
 

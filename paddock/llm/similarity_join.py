@@ -347,9 +347,13 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
 
 
 def one_of_each_group(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``documents`` that have the smallest doc_id of their component, columns unchanged.
+    """The rows of ``documents`` that have the largest doc_id of their component, columns unchanged.
 
     Rows with one doc_id are one document: they stay or go together. Those with a null doc_id stay.
     """
-    dropped = stored(similar_documents(documents, n, percent).where("doc_id <> component").select(F.col("doc_id").alias("_id")), "near-copies")
+    near = stored(similar_documents(documents, n, percent).where("doc_id <> component").select("doc_id", "component"), "near-copies")
+    groups = near.groupBy("component").agg(F.max("doc_id").alias("kept"))
+    # A component's smallest doc_id, its name, isn't among ``near``.
+    members = near.select("doc_id").unionByName(groups.select(F.col("component").alias("doc_id")))
+    dropped = stored(members.subtract(groups.select("kept")).withColumnRenamed("doc_id", "_id"), "dropped-copies")
     return documents.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import chat, components, decontamination, language, licenses, line_dedup, mixing, pseudonyms, quality, similarity_join, warc
 from tests.llm import brute
 
@@ -161,6 +162,20 @@ def test_similar_documents(documents, texts, n, percent):
     assert got == brute.components(list(enumerate(texts)), n, percent)
 
 
+def test_last_document_of_each_group_stays(documents, texts):
+    last = {}
+    for i, (_, component) in brute.components(list(enumerate(texts)), 5, 80).items():
+        last[component] = max(i, last.get(component, i))
+    assert sorted(r.doc_id for r in similarity_join.one_of_each_group(documents).collect()) == sorted(last.values())
+
+
+def test_shared_line_outlives_near_copies(spark):
+    copied, other = " ".join(prose(1, 200)), " ".join(prose(2, 200))
+    df = spark.createDataFrame([(i, f"{text}\n{SHARED}", 0) for i, text in ((1, copied), (2, other), (3, copied))], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.near_copies(spark, corpus_pipeline.shared_lines(spark, df, ""), "").collect()
+    assert len(kept) == 2 and sum(SHARED in r.text for r in kept) == 1
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, 49), (49, 50)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
