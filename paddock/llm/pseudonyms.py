@@ -17,10 +17,13 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 DATE = r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
+#: Numbers without a country code, in groupings that dates, amounts and addresses don't have.
+LOCAL_PHONE = (r"(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{4}|\(0\d{1,4}\)[ -]?\d{3,4}[ -]?\d{3,4}"
+               r"|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})")
 CARD = r"\d(?:[ -]?\d){12,18}"
-SECRET = r"[0-9a-f]{32,64}"
+SECRET = r"[0-9a-fA-F]{32,64}"
 #: All formats; the one that begins first wins, then the one listed first.
-ANY = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\d.]){ADDRESS}(?!\d|\.\d)|(?<![\d-]){DATE}(?![\d-])|{PHONE}(?!\d)|(?<![\d.+-]){CARD}(?!\d)|(?<![0-9A-Za-z]){SECRET}(?![0-9A-Za-z])"
+ANY = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\d.]){ADDRESS}(?!\d|\.\d)|(?<![\d-]){DATE}(?![\d-])|{PHONE}(?!\d)|(?<![\d.+-]){CARD}(?!\d)|(?<![0-9A-Za-z])(?<!\d[.-])(?:{LOCAL_PHONE})(?![.-]?\d)|(?<![0-9A-Za-z]){SECRET}(?![0-9A-Za-z])"
 
 
 def _network(value: Column, key: str, letters: Column) -> Column:
@@ -82,9 +85,10 @@ def pseudonym(value: Column, key: str) -> Column:
     plain = lambda c: F.regexp_replace(c, "[ -]", "")
     card = F.transform(F.array(_network(body, key, alphabet)),
                        lambda b: F.concat(b, ((10 - _luhn_sum(plain(b), 0) % 10) % 10).cast("string")))[0]
-    phone = F.concat(F.substring(value, 1, 2), _network(F.substring(value, F.lit(3), F.char_length(value)), key, alphabet))
+    first = F.regexp_extract(value, r"^[+(]?\d", 0)
+    phone = F.concat(first, _network(F.substring(value, F.char_length(first) + 1, F.char_length(value)), key, alphabet))
     return (F.when(whole(EMAIL), email).when(whole(ADDRESS), address).when(whole(DATE), F.coalesce(date, value))
-            .when(value.startswith("+"), phone)
+            .when(value.startswith("+") | whole(LOCAL_PHONE), phone)
             .when(whole(CARD), F.when(_luhn_sum(plain(value), 1) % 10 == 0, card).otherwise(value))
             .otherwise(_network(value, key, F.lit(6))))
 

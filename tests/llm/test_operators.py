@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert distinct.agg(F.count_distinct("v"), F.count_distinct("d")).first()[:] == (3_000, 3_000)
 
 
+def replaced(spark, values: list[str]) -> list[tuple[str, int]]:
+    """Each text with pseudonyms, and how many it has."""
+    df = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate(values)], "doc_id long, text string")
+    return [(r.text[4:-6], r.n_replaced) for r in pseudonyms.pseudonymised(df, "key").orderBy("doc_id").collect()]
+
+
+def test_capital_secrets_and_local_phone_numbers(spark):
+    # Made-up secrets and phone numbers.
+    values = ["9233A8EC" * 4, "0123456789abCDEF" * 4, "(555) 010-9999", "555-010-9999", "1 555 010 9999", "020 7946 0958", "(030) 123456", "0171 2345678", "01 23 45 67 89"]
+    shape = lambda v: re.sub("[A-F]", "A", re.sub("[a-f]", "a", re.sub(r"\d", "0", v)))
+    for old, (new, n) in zip(values, replaced(spark, values)):
+        assert n == 1 and new != old and len(new) == len(old) and re.sub("[0-9a-fA-F]", "", new) == re.sub("[0-9a-fA-F]", "", old)
+        assert shape(new) == shape(old)
+    others = ["01.02.2021 14.30", "1 234 567 890", "555-0199", "123 4567890", "12.345.678"]
+    assert replaced(spark, others) == [(v, 0) for v in others]
+
+
 def test_archives_round_trip(spark, scratch):
     body = "<p>é\r\n\r\nWARC/1.1\r\n</p>" + "x" * 100
     pages = [(5, "http://b.org/x", body), (3, "http://www.a.org/", body), (9, "https://b.org/a?q=1", body), (4, None, "tiny"), (6, "http://[bad", "tiny"), (7, "a b\r\nc", None)]
