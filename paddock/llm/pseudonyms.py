@@ -16,14 +16,22 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 DATE = r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
+#: Card numbers as they are usually grouped: in fours, the last group possibly shorter; 4-6-5 or 4-6-4; not at all.
+FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+SHORTER_END = r"\d{4}(?:[ -]\d{4}){2,3}[ -]\d{1,3}"
+OTHER_CARDS = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
+#: A further group of four that doesn't begin a date, and a shorter one that doesn't begin another number.
+_NEXT, _LAST = r"(?:[ -]\d{4}(?!\d|-\d\d-\d\d(?!\d)))", r"(?:[ -]\d{1,3}(?![ .-]?\d))"
+#: A card by itself or, where groups alone don't tell where it begins and ends, with its neighbours.
+CARD = (rf"(?:\d{{4}}{_NEXT}{{3}}(?=(?:{_NEXT}{{4}})*+(?!{_NEXT}|{_LAST}))|\d{{4}}{_NEXT}{{3,}}+{_LAST}?"
+        rf"|\d{{4}}{_NEXT}{{2}}{_LAST}|{OTHER_CARDS})(?!\d)")
+PHONE = rf"\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?! {CARD})[ .-]?\d{{2,4}}){{2,4}}"
 #: Numbers without a country code, in groupings that dates, amounts and addresses don't have.
 LOCAL_PHONE = (r"(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{4}|\(0\d{1,4}\)[ -]?\d{3,4}[ -]?\d{3,4}"
                r"|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})")
-CARD = r"\d(?:[ -]?\d){12,18}"
 SECRET = r"[0-9a-fA-F]{32,64}"
 #: All formats; the one that begins first wins, then the one listed first.
-ANY = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\d.]){ADDRESS}(?!\d|\.\d)|(?<![\d-]){DATE}(?![\d-])|{PHONE}(?!\d)|(?<![\d.+-]){CARD}(?!\d)|(?<![0-9A-Za-z])(?<!\d[.-])(?:{LOCAL_PHONE})(?![.-]?\d)|(?<![0-9A-Za-z]){SECRET}(?![0-9A-Za-z])"
+ANY = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![\d.]){ADDRESS}(?!\d|\.\d)|(?<![\d-]){DATE}(?![\d-])|{PHONE}(?!\d)|(?<![\d.+-]){CARD}|(?<![0-9A-Za-z])(?<!\d[.-])(?!\d{{1,3}} {CARD})(?:{LOCAL_PHONE})(?![.-]?\d)|(?<![0-9A-Za-z]){SECRET}(?![0-9A-Za-z])"
 
 
 def _network(value: Column, key: str, letters: Column) -> Column:
@@ -81,15 +89,20 @@ def pseudonym(value: Column, key: str) -> Column:
     date = F.transform(F.array(_numbers(F.floor((day - block * 65536) / 256), F.pmod(day, F.lit(256)), key, 8)),
                        lambda p: F.date_add(F.lit("1900-01-01").cast("date"), block * 65536 + p["l"] * 256 + p["r"]).cast("string"))[0]
 
-    body = F.substring(value, F.lit(1), F.char_length(value) - 1)
     plain = lambda c: F.regexp_replace(c, "[ -]", "")
-    card = F.transform(F.array(_network(body, key, alphabet)),
-                       lambda b: F.concat(b, ((10 - _luhn_sum(plain(b), 0) % 10) % 10).cast("string")))[0]
+
+    def card(number: Column) -> Column:
+        body = _network(F.substring(number, F.lit(1), F.char_length(number) - 1), key, alphabet)
+        return F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(plain(b), 0) % 10) % 10).cast("string")))[0]
+
+    # Every group may begin a card; the check digit tells which one does.
+    numbers = F.concat(*(F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({p})(?!\d))"), F.lit(1)) for p in (FOURS, SHORTER_END, OTHER_CARDS)))
+    cards = F.aggregate(F.filter(numbers, lambda c: _luhn_sum(plain(c), 1) % 10 == 0), value, lambda text, c: F.replace(text, c, card(c)))
     first = F.regexp_extract(value, r"^[+(]?\d", 0)
     phone = F.concat(first, _network(F.substring(value, F.char_length(first) + 1, F.char_length(value)), key, alphabet))
     return (F.when(whole(EMAIL), email).when(whole(ADDRESS), address).when(whole(DATE), F.coalesce(date, value))
             .when(value.startswith("+") | whole(LOCAL_PHONE), phone)
-            .when(whole(CARD), F.when(_luhn_sum(plain(value), 1) % 10 == 0, card).otherwise(value))
+            .when(whole(CARD), cards)
             .otherwise(_network(value, key, F.lit(6))))
 
 

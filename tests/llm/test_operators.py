@@ -140,6 +140,18 @@ def test_capital_secrets_and_local_phone_numbers(spark):
     assert replaced(spark, others) == [(v, 0) for v in others]
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Card numbers made up for tests, with what could stand beside them.
+    plain, fours, other, long = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "6304 0000 0000 0000 000"
+    alone = dict(zip((plain, fours, other, long), (new for new, _ in replaced(spark, [plain, fours, other, long]))))
+    assert all(old != new for old, new in alone.items())
+    cases = [(x, card, y) for card in (plain, fours, other) for x, y in (("", " 12/27"), ("", " 123"), ("7 ", ""), ("012 ", ""), ("123 ", " 9"), ("", " 2027"))]
+    cases += [("2027 ", fours, ""), ("2027 ", fours, " 123")]
+    assert replaced(spark, [x + card + y for x, card, y in cases]) == [(x + alone[card] + y, 1) for x, card, y in cases]
+    pairs = [f"{fours} {fours}", f"{fours} 2021-02-28", f"+1 (555) 010-9999 {fours}"]
+    assert all(n == 2 and (alone[fours] in new) for new, n in replaced(spark, pairs))
+
+
 def test_archives_round_trip(spark, scratch):
     body = "<p>é\r\n\r\nWARC/1.1\r\n</p>" + "x" * 100
     pages = [(5, "http://b.org/x", body), (3, "http://www.a.org/", body), (9, "https://b.org/a?q=1", body), (4, None, "tiny"), (6, "http://[bad", "tiny"), (7, "a b\r\nc", None)]
