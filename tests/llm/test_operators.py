@@ -186,6 +186,16 @@ def test_license_notices(spark):
     assert (got[1].license, got[1].line, got[2].license, got[3].license) == ("MIT", 1, "GPL-2.0", None) and 4 not in got
 
 
+def test_license_wordings():
+    found = lambda text: sorted((n[0], n[1]) for n in licenses.notices(text) if n[1])
+    assert all(found(f"x\n{wording}.") == [(1, name)] for name, wordings in licenses.TEMPLATES.items() for wording in wordings)
+    assert found("# Licensed under the Apache\n# License, Version 2.0 (the License)") == [(0, "Apache-2.0")]
+    assert found("Released under the\nMIT\nLicense") in ([(0, "MIT")], [(1, "MIT")])
+    assert found("under the terms of the GNU Lesser General Public License as published by\nthe Free Software Foundation, either version 3 of the License") == [(0, "LGPL-3.0")]
+    assert found("Licensed under CC BY-NC-SA 4.0") == found("GNU Affero General Public License, version 3") == found("a license to use") == []
+    assert [n[2] for n in licenses.notices("Licensed under the Apache License")] == ["Apache-2.0"]
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents(documents, texts, n, percent):
     got = {r.doc_id: (r["size"], r.component) for r in similarity_join.similar_documents(documents, n, percent).collect()}
