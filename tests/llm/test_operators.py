@@ -196,6 +196,11 @@ def test_license_wordings():
     assert [n[2] for n in licenses.notices("Licensed under the Apache License")] == ["Apache-2.0"]
 
 
+def test_line_with_two_licenses():
+    for text in ("SPDX-License-Identifier: MIT OR Apache-2.0", "Licensed under the Apache License, Version 2.0 or the MIT License", "Licensed under Apache-2.0 or MIT"):
+        assert sorted(n[:2] for n in licenses.notices(text)) == [(0, "Apache-2.0"), (0, "MIT")]
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents(documents, texts, n, percent):
     got = {r.doc_id: (r["size"], r.component) for r in similarity_join.similar_documents(documents, n, percent).collect()}
