@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import chat, decontamination, language, licenses, line_dedup, mixing, pseudonyms, quality, similarity_join, warc
+from paddock.llm import chat, decontamination, language, licenses, line_dedup, mixing, pseudonyms, quality, repeated_passages, similarity_join, warc
 from paddock.llm.storage import stored, table
 from paddock.llm.text import word_count
 from paddock.session import work_folder
@@ -86,3 +86,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_folder(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id")), archives)
     return warc.capture_index(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur elsewhere too, with a digest of what stays."""
+    found = repeated_passages.without_repeated_passages(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
