@@ -102,7 +102,7 @@ def packed(values: np.ndarray) -> bytes:
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers that ``packed`` was given; at least one."""
-    width, raw = data[0], np.frombuffer(data, np.uint8, offset=9)
+    width, raw = data[0], np.frombuffer(data, np.uint8)[9:]
     values = np.zeros((len(raw) // width + 1 if width else 1, 8), np.uint8)
     values[0] = np.frombuffer(data, np.uint8, 8, 1)
     values[1:, :width] = raw.reshape(-1, width) if width else 0
