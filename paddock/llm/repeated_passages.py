@@ -93,7 +93,7 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Ascending numbers as differences, each in as few bytes as the largest of them needs."""
+    """Distinct ascending numbers as differences, each in as few bytes as the largest of them needs."""
     steps = np.diff(values, prepend=np.uint64(0))
     first, steps = steps[:1], steps[1:]
     width = (int(steps.max()).bit_length() + 7) // 8 if len(steps) else 0

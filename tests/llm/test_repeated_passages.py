@@ -65,5 +65,5 @@ def test_covers_have_every_distance():
 
 
 def test_fingerprints_survive_packing():
-    for values in ([0], [5, 2**64 - 1], [2**63, 2**63 + 1, 2**63 + 300], sorted(random.Random(1).randrange(2**64) for _ in range(999))):
+    for values in ([0], [5, 2**64 - 1], [2**63, 2**63 + 1, 2**63 + 300], sorted({i**7 * 0x9E3779B97F4A7C15 % 2**64 for i in range(999)})):
         assert rp.unpacked(rp.packed(np.array(values, np.uint64))).tolist() == values
