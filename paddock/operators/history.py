@@ -14,7 +14,12 @@ Each version's files are written with a dynamic partition overwrite of its own
 partition, so a version whose write was interrupted is simply written again;
 readers only see versions that reached the log.
 
-Layout below the history folder: ``opened/``, ``closed/``, ``log/``, ``expiry/``.
+Expiring never rewrites a folder that readers use. What stays of the versions that
+lose states is written to a new ``opened-<n>/`` first; one row appended to ``expiry/``
+then moves these versions there, and only after that are the old files emptied.
+A stop at any step leaves all current rows readable.
+
+Layout below the history folder: ``opened/``, ``opened-<n>/``, ``closed/``, ``log/``, ``expiry/``.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import types as T
 
 from paddock.functions import all_of
 from paddock.operators.changes import check_distinct_rows_per_key
+from paddock.operators.store import partition_folder
 from paddock.sources.tables import (
     read_table,
     remove_own_folder,
@@ -41,7 +47,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
 ])
 EXPIRY_SCHEMA = T.StructType([T.StructField("horizon", T.TimestampType()),
-                              T.StructField("expired_at_version", T.LongType())])
+                              T.StructField("expired_at_version", T.LongType()),
+                              T.StructField("moved_to", T.LongType()),
+                              T.StructField("moved", T.ArrayType(T.LongType()))])
 CLOSED_SCHEMA = T.StructType([T.StructField("valid_from", T.LongType()), T.StructField("_seq", T.LongType()),
                               T.StructField("valid_to", T.LongType())])
 
@@ -92,12 +100,26 @@ class RowHistory:
         row = read_table(self.spark, self._path("expiry"), EXPIRY_SCHEMA).agg(F.max("horizon")).first()
         return row[0]
 
+    def _moves(self) -> list[tuple[int, list[int]]]:
+        """(number of the folder, versions moved there) for each expiry that moved any, in order."""
+        if not table_exists(self.spark, self._path("expiry")):
+            return []
+        rows = read_table(self.spark, self._path("expiry"), EXPIRY_SCHEMA).where("moved_to IS NOT NULL")
+        return [(r.moved_to, r.moved) for r in rows.orderBy("moved_to").collect()]
+
+    def _opened_path(self, number: int) -> str:
+        return self._path(f"opened-{number}" if number else "opened")
+
     def _opened(self) -> DataFrame:
         latest = self.latest_version()
         if not table_exists(self.spark, self._path("opened")):
             return self.spark.createDataFrame([], self._opened_schema())
-        return read_table(self.spark, self._path("opened"), self._opened_schema()) \
-            .where((F.col("valid_from") <= latest) & ~self._without("rows_opened", "valid_from"))
+        place = {version: number for number, moved in self._moves() for version in moved}
+        states = read_table(self.spark, self._path("opened"), self._opened_schema()).where(~F.col("valid_from").isin(list(place)))
+        for number in sorted(set(place.values())):
+            there = [version for version, n in place.items() if n == number]
+            states = states.unionByName(read_table(self.spark, self._opened_path(number), self._opened_schema()).where(F.col("valid_from").isin(there)))
+        return states.where((F.col("valid_from") <= latest) & ~self._without("rows_opened", "valid_from"))
 
     def _closed(self) -> DataFrame:
         latest = self.latest_version()
@@ -241,18 +263,36 @@ class RowHistory:
         horizon = _naive(log[-1].changed_at) - dt.timedelta(hours=retain_hours)
         expired_versions = [r.version for r in log if _naive(r.changed_at) <= horizon]
         # First of all, expired versions become unreadable: a stop while purging leaves none half there.
-        mark = self.spark.createDataFrame([(horizon, log[-1].version)], EXPIRY_SCHEMA)
-        mark.write.mode("append").parquet(self._path("expiry"))
+        self._mark_expiry(horizon, log[-1].version)
         if expired_versions:
-            cutoff = max(expired_versions)
-            closed = self._closed()
-            gone = closed.where(F.col("valid_to") <= cutoff).select(*ID_COLS)
-            keep_open = self._opened().join(gone, list(ID_COLS), "left_anti")
-            keep_closed = closed.where(F.col("valid_to") > cutoff)
-            _rewrite(self.spark, keep_open, self._path("opened"), "valid_from", self.folder)
-            _rewrite(self.spark, keep_closed, self._path("closed"), "valid_to", self.folder)
+            gone = self._closed().where(F.col("valid_to") <= max(expired_versions)).select(*ID_COLS)
+            opened = self._opened()
+            losing = [r.valid_from for r in opened.join(gone, list(ID_COLS), "left_semi").select("valid_from").distinct().collect()]
+            if losing:
+                number = max([n for n, _ in self._moves()], default=0) + 1
+                keep = opened.where(F.col("valid_from").isin(losing)).join(gone, list(ID_COLS), "left_anti")
+                keep.select(*self._opened_schema().fieldNames()).write.mode("overwrite").partitionBy("valid_from").parquet(self._opened_path(number))
+                self._mark_expiry(horizon, log[-1].version, number, losing)
+            self._empty_old_files(expired_versions)
         return horizon
 
+    def _mark_expiry(self, horizon: dt.datetime, version: int, moved_to: int | None = None, moved: list[int] | None = None) -> None:
+        self.spark.createDataFrame([(horizon, version, moved_to, moved)], EXPIRY_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("expiry"))
+
+    def _empty_old_files(self, expired: list[int]) -> None:
+        """Empties the files that readers no longer use, also those that a stopped purge left."""
+        place, old = {}, [(self._path("closed"), "valid_to", version) for version in expired]
+        for number, moved in self._moves():
+            old += [(self._opened_path(place.get(version, 0)), "valid_from", version) for version in moved]
+            place |= dict.fromkeys(moved, number)
+        for path, column, version in old:
+            folder = partition_folder(path, column, version)
+            if table_exists(self.spark, folder):
+                schema = CLOSED_SCHEMA if column == "valid_to" else self._opened_schema()
+                schema = T.StructType([f for f in schema if f.name != column])
+                if not self.spark.read.schema(schema).parquet(folder).isEmpty():
+                    self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
 
 def _naive(t):
     if isinstance(t, str):
@@ -264,11 +304,3 @@ def _naive(t):
 
 def _overwrite_partition(df: DataFrame, path: str, col: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
-
-
-def _rewrite(spark: SparkSession, df: DataFrame, path: str, col: str, base: str) -> None:
-    stage = staging_path(base, path.rsplit("/", 1)[-1])
-    df.write.mode("error").parquet(stage)
-    staged = read_table(spark, stage, df.schema)
-    staged.write.mode("overwrite").partitionBy(col).parquet(path)
-    remove_own_folder(spark, stage)

@@ -189,8 +189,14 @@ def replace_table_partitions(spark: SparkSession, rows: DataFrame, path: str, pa
 
 def rewrite_table(spark: SparkSession, rows: DataFrame, path: str, work_root: str,
                   partition_by: str | None = None) -> None:
-    """Replaces a table whose new contents are computed from itself, through a staging folder."""
+    """Replaces a table whose new contents are computed from itself, through a staging folder.
+
+    If the table can't be replaced, the staged rows stay, and the error names their folder.
+    """
     stage = staging_path(work_root, path.rstrip("/").rsplit("/", 1)[-1])
     rows.write.mode("error").parquet(stage)
-    write_overwrite(read_table(spark, stage, rows.schema), path, partition_by)
+    try:
+        write_overwrite(read_table(spark, stage, rows.schema), path, partition_by)
+    except Exception as e:
+        raise RuntimeError(f"{path} was not replaced; all its new rows are in {stage}") from e
     remove_own_folder(spark, stage)

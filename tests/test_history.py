@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import src
@@ -93,3 +94,37 @@ def test_expire_keeps_current_rows_and_blocks_old_versions(history):
     with pytest.raises(HistoryError):
         history.as_of_version(2)
     assert [r.version for r in history.changes().collect()] == [0, 1, 2, 3]
+
+
+def test_expire_can_stop_at_any_write(history, spark, monkeypatch):
+    current, write = table(history.current()), DataFrameWriter.parquet
+    reopened = lambda: RowHistory(spark, history.folder, history.schema)
+    for allowed in range(20):
+        left = [allowed]
+
+        def parquet(self, path, *args, **kwargs):
+            if not left[0]:
+                raise OSError("stopped on purpose")
+            left[0] -= 1
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        try:
+            reopened().expire(retain_hours=0)
+        except OSError:
+            assert table(reopened().current()) == current
+        else:
+            break
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    assert allowed > 3 and table(reopened().history().drop("valid_from", "valid_to")) == current
+    kept = [spark.read.parquet(os.path.join(history.folder, f)) for f in os.listdir(history.folder) if f.startswith("opened")]
+    assert sum(t.count() for t in kept) == len(current)
+
+
+def test_merges_after_expiry(history, spark):
+    for hours in (4, 5):
+        history.expire(retain_hours=0)
+        merge(history, spark, [(1, f"ann {hours}"), (hours, "new")], dt.date(2021, 4, 18), at(hours))
+    history.expire(retain_hours=0)
+    assert sorted(r.name for r in history.current().where("id IS NOT NULL").collect()) == ["BOB", "ann 5", "cy", "new", "new"]
+    assert history.history().where("valid_to IS NOT NULL").isEmpty()
