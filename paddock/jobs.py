@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import audit
-from paddock.plans import corrections, laps, marts, reports
+from paddock.plans import corrections, laps, marts, pipeline, reports
 from paddock.session import work_folder
 from paddock.sources import tables
 from paddock.sources.datasets import DROP_DATES
@@ -33,6 +33,39 @@ def race_results(spark: SparkSession, folder: str) -> DataFrame:
     return marts.race_results(landed(spark, folder), LAST_DROP)
 
 
+def _stored(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    return pipeline.store_derived(spark, landed(spark, folder), work_folder(spark, "derived"), DROP_DATES, *names)
+
+
+def stored_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored race_results table, after a load and an upsert for each drop."""
+    return _stored(spark, folder, "race_results")
+
+
+def stored_driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored driver standings, after each drop replaced the seasons that it touched."""
+    return _stored(spark, folder, "race_results", "driver_standings")
+
+
+def stored_constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored team standings, after each drop replaced the seasons that it touched."""
+    return _stored(spark, folder, "race_results", "constructor_standings")
+
+
+def stored_calculated_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of scored finishes, after a merge for each drop."""
+    return _stored(spark, folder, "calculated_race_results")
+
+
+def rebuilt_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The race_results table, overwritten from all stored results and the dimensions loaded last."""
+    warehouse = work_folder(spark, "derived")
+    for day in DROP_DATES:
+        pipeline.load_landed(spark, landed(spark, folder), warehouse, day, f"{day}T00:00:00+00:00")
+    pipeline.rebuild_race_results(spark, warehouse, f"{LAST_DROP}T00:00:00+00:00")
+    return pipeline.read_presentation(spark, warehouse, "race_results", pipeline.RACE_RESULTS_SCHEMA)
+
+
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Season driver standings (points, wins, rank) as stored after the runs through the last drop."""
     return marts.driver_standings(landed(spark, folder), LAST_DROP)
@@ -108,15 +141,14 @@ def top_team_trend(spark: SparkSession, folder: str) -> DataFrame:
 def race_classification(spark: SparkSession, folder: str, year: int | None = None,
                         race_name: str | None = None) -> DataFrame:
     """One race's classification; by default the latest season's first-round race."""
-    rr = marts.race_results(landed(spark, folder), LAST_DROP)
+    rr = stored_race_results(spark, folder)
     if year is None or race_name is None:
-        year, race_name = _latest_first_round(spark, folder)
+        year, race_name = _latest_first_round(rr)
     return reports.race_classification(rr, year, race_name)
 
 
-def _latest_first_round(spark: SparkSession, folder: str) -> tuple[int, str]:
+def _latest_first_round(rr: DataFrame) -> tuple[int, str]:
     """The season and name of the first race of the latest season that has results."""
-    rr = marts.race_results(landed(spark, folder), LAST_DROP)
     row = (
         rr.where(F.col("race_name").isNotNull())
         .groupBy("race_year", "race_name").agg(F.min("race_id").alias("rid"))
@@ -127,7 +159,7 @@ def _latest_first_round(spark: SparkSession, folder: str) -> tuple[int, str]:
 
 def season_table(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
     """One season's driver standings, by rank."""
-    return reports.season_table(marts.driver_standings(landed(spark, folder), LAST_DROP), year)
+    return reports.season_table(stored_driver_standings(spark, folder), year)
 
 
 def season_leaders(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Storing changes in partitioned Parquet tables.
 
-An upsert touches only the partitions that hold the incoming keys: it reads
-those partitions, computes their new contents, writes them to a hidden staging
-folder (cutting the lineage to the files about to be replaced), and then
-overwrites just those partitions by path in dynamic partition-overwrite mode.
+An upsert touches only the partitions that hold the incoming keys: it finds
+those partitions with a join that prunes the scan while it runs, computes their
+new contents, writes them to a hidden staging folder (cutting the lineage to the
+files about to be replaced), and then overwrites just those partitions by path in
+dynamic partition-overwrite mode. No list of partitions passes through the driver.
 Other partitions keep their files. The staging folder belongs to the run and is
 removed once the overwrite has succeeded.
 
@@ -78,6 +79,22 @@ def touched_partitions(target: DataFrame, source: DataFrame, partition_by: str)
     return target.where(touched_partition_filter(source, partition_by))
 
 
+def read_touched(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, touched: DataFrame) -> DataFrame:
+    """The rows of a table that lie in the partitions of ``touched`` (partition), NULL included.
+
+    ``touched`` should be a stored table, so that its size is known: while it is small enough to be
+    broadcast, its values prune the scan's partitions at run time.
+    """
+    target = read_table(spark, path, schema)
+    at = F.col(partition_by)
+    # Spark prunes at run time only for a side that has a filter; this one keeps every number.
+    wanted = touched.where(F.col("partition") >= F.lit(-(2**63))).select(F.col("partition").alias("_partition")).distinct()
+    found = target.join(wanted, at == F.col("_partition"), "left_semi")
+    nulls = touched.where("partition IS NULL").select(F.lit(0).alias("_none")).distinct()
+    none = target.where(at.isNull()).withColumn("_none", F.lit(0)).join(nulls, "_none", "left_semi").drop("_none")
+    return found.unionByName(none)
+
+
 _CONFLICT = "upsert: several source rows match one stored row"
 
 
@@ -107,27 +124,28 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
     ``current_drop`` names the drop being loaded: stored rows already carrying it
     come from an earlier, interrupted attempt of the same load and are simply
     replaced. Two source rows matching one stored row fail the load before
-    anything is replaced. Returns the partition values the batch touched and
-    their row counts afterwards, both known without listing the whole table.
+    anything is replaced. The report says how many rows each touched partition
+    has afterwards.
     """
     keys = list(keys)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    values = partition_values(source, partition_by)
-    if not table_exists(spark, path):
-        write_overwrite(source, path, partition_by)
-        counts = partition_counts(source, partition_by).persist(StorageLevel.MEMORY_AND_DISK)
-        counts.count()
-        source.unpersist()
-        return UpsertReport(values, counts)
+    report = UpsertReport(spark, staging_path(work_root, f"{name}-counts"))
     try:
-        touched = read_partitions(spark, path, schema, partition_by, values)
+        if not table_exists(spark, path):
+            write_overwrite(source, path, partition_by)
+            report.write(source, partition_by)
+            return report
+        incoming = staging_path(work_root, f"{name}-partitions")
+        source.select(F.col(partition_by).cast("long").alias("partition")).distinct().write.mode("error").parquet(incoming)
+        touched = read_touched(spark, path, schema, partition_by, spark.read.schema("partition long").parquet(incoming))
         if current_drop is not None:
             # Rows of this drop written by an interrupted attempt are superseded by the source.
             touched = touched.where(F.col("file_date") != current_drop)
         new_rows = upsert_all(touched, source, keys, check=False)
         if check:
             new_rows = _with_conflict_check(new_rows, touched, source, keys)
-        stage = staging_path(work_root, path.rstrip("/").rsplit("/", 1)[-1])
+        stage = staging_path(work_root, name)
         try:
             new_rows.write.mode("error").parquet(stage)
         except Exception as e:
@@ -135,23 +153,35 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys, partit
             if _CONFLICT in str(e):
                 raise MergeConflictError(_first_line(str(e), _CONFLICT)) from None
             raise
-        staged = read_table(spark, stage, new_rows.schema)
+        finally:
+            remove_own_folder(spark, incoming)
         # The staged rows are the new contents of exactly the touched partitions.
-        counts = partition_counts(staged, partition_by).persist(StorageLevel.MEMORY_AND_DISK)
-        counts.count()
+        staged = read_table(spark, stage, new_rows.schema)
+        report.write(staged, partition_by)
         replace_partitions(staged, path, partition_by)
         remove_own_folder(spark, stage)
     finally:
         source.unpersist()
-    return UpsertReport(values, counts)
+    return report
 
 
 @dataclass
 class UpsertReport:
-    """What an upsert did: the partitions it touched and their row counts afterwards."""
+    """Row counts of the partitions that an upsert touched, in a small table of its own."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, rows: DataFrame, partition_by: str) -> None:
+        partition_counts(rows, partition_by).write.mode("error").parquet(self.folder)
+
+    @property
+    def counts(self) -> DataFrame:
+        """(partition, rows), one row per touched partition."""
+        return self.spark.read.schema("partition long, rows long").parquet(self.folder)
 
-    partitions: list
-    counts: DataFrame  # (partition, rows), one row per touched partition
+    def remove(self) -> None:
+        remove_own_folder(self.spark, self.folder)
 
 
 def partition_counts(rows: DataFrame, partition_by: str) -> DataFrame:

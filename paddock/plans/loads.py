@@ -17,9 +17,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.store import upsert_table
+from paddock.operators.store import read_touched, rewrite_table, upsert_table
 from paddock.plans.shaping import dedupe_by_race_driver, shape
 from paddock.sources.datasets import BY_NAME, LOAD_ORDER, Dataset
 from paddock.sources.raw import read_drop
@@ -45,10 +46,14 @@ def manifest_path(warehouse: str, dataset: str, file_date: str) -> str:
     return f"{warehouse.rstrip('/')}/_manifests/{dataset}/{file_date}"
 
 
-def write_manifest(spark: SparkSession, warehouse: str, ds: Dataset, file_date: str, values: list) -> None:
-    """Records the storage partitions one drop's load wrote (one small row per partition)."""
-    rows = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("partition", T.LongType())]))
-    rows.coalesce(1).write.mode("overwrite").parquet(manifest_path(warehouse, ds.name, file_date))
+def write_manifest(warehouse: str, name: str, file_date: str, counts: DataFrame, stored_by: str) -> None:
+    """Records the storage partitions that one drop's run wrote, by value of the column ``stored_by``."""
+    counts.select("partition", F.lit(stored_by).alias("stored_by")).coalesce(1).write.mode("overwrite").parquet(manifest_path(warehouse, name, file_date))
+
+
+def read_manifest(spark: SparkSession, warehouse: str, name: str, file_date: str) -> DataFrame:
+    """(partition, stored_by) for each storage partition that one drop's run wrote."""
+    return spark.read.schema("partition long, stored_by string").parquet(manifest_path(warehouse, name, file_date))
 
 
 def read_drop_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset, file_date: str) -> DataFrame:
@@ -57,17 +62,16 @@ def read_drop_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset,
     Facts are partitioned by race, not by drop, so without the load's manifest
     the whole table would be scanned for the drop date.
     """
-    from pyspark.sql import functions as F
-
-    from paddock.operators.store import read_partitions
-
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
-    manifest = manifest_path(warehouse, ds.name, file_date)
-    if ds.write != "upsert" or not table_exists(spark, manifest):
+    if ds.write != "upsert" or not table_exists(spark, manifest_path(warehouse, ds.name, file_date)):
         return read_processed(spark, warehouse, ds).where(F.col("file_date") == file_date)
-    values = [r.partition for r in read_table(spark, manifest).collect()]
-    stored = read_partitions(spark, processed_path(warehouse, ds.name), storage_schema(ds), ds.storage_partition,
-                             values)
+    manifest = read_manifest(spark, warehouse, ds.name, file_date)
+    first = manifest.first()
+    stored_by = first.stored_by if first else ds.partition_by
+    schema = processed_schema(ds)
+    if stored_by not in schema.fieldNames():
+        schema = T.StructType([*schema.fields, T.StructField(stored_by, T.LongType())])
+    stored = read_touched(spark, processed_path(warehouse, ds.name), schema, stored_by, manifest)
     return stored.where(F.col("file_date") == file_date).select(*processed_schema(ds).fieldNames())
 
 
@@ -83,8 +87,6 @@ def with_storage_partition(ds: Dataset, df: DataFrame) -> DataFrame:
     """Adds the bucket column a bucketed dataset is stored by."""
     if ds.storage_partition == ds.partition_by:
         return df
-    from pyspark.sql import functions as F
-
     return df.withColumn(ds.storage_partition, F.floor(F.col(ds.partition_by) / F.lit(ds.bucket_width)).cast("long"))
 
 
@@ -128,8 +130,15 @@ def load_dataset(spark: SparkSession, raw_root: str, warehouse: str, dataset: st
     """
     ds = BY_NAME[dataset] if isinstance(dataset, str) else dataset
     raw = read_drop(spark, raw_root, ds, file_date)
-    from pyspark.sql import functions as F
+    load_rows(spark, raw, warehouse, ds, file_date, data_source, at)
+    if not count:
+        return None
+    return LoadReport(ds.name, raw.count(), stored_rows(spark, warehouse, ds))
+
 
+def load_rows(spark: SparkSession, raw: DataFrame, warehouse: str, ds: Dataset, file_date: str, data_source: str,
+              at: dt.datetime | str | None = None) -> None:
+    """Shapes the raw rows of one drop and stores them in the processed table."""
     rows = raw.withColumn("file_date", F.lit(file_date))
     if ds.dedupe_key:
         rows = dedupe_by_race_driver(rows, ds.dedupe_key)
@@ -140,12 +149,9 @@ def load_dataset(spark: SparkSession, raw_root: str, warehouse: str, dataset: st
     else:
         report = upsert_table(spark, shaped, path, ds.merge_key, ds.storage_partition, storage_schema(ds),
                               warehouse, current_drop=file_date)
-        write_manifest(spark, warehouse, ds, file_date, report.partitions)
-        update_partition_counts(spark, warehouse, ds, report.partitions, report.counts)
-        report.counts.unpersist()
-    if not count:
-        return None
-    return LoadReport(ds.name, raw.count(), stored_rows(spark, warehouse, ds))
+        write_manifest(warehouse, ds.name, file_date, report.counts, ds.storage_partition)
+        update_partition_counts(spark, warehouse, ds, report.counts)
+        report.remove()
 
 
 def _count_path(warehouse: str, dataset: str) -> str:
@@ -155,24 +161,17 @@ def _count_path(warehouse: str, dataset: str) -> str:
 COUNT_SCHEMA = T.StructType([T.StructField("partition", T.LongType()), T.StructField("rows", T.LongType())])
 
 
-def update_partition_counts(spark: SparkSession, warehouse: str, ds: Dataset, partitions: list,
-                            counts: DataFrame) -> None:
+def update_partition_counts(spark: SparkSession, warehouse: str, ds: Dataset, counts: DataFrame) -> None:
     """Replaces the kept row counts of the partitions an upsert rewrote (one row per partition).
 
     A load interrupted between its data and its counts leaves stale counts only
     for the partitions it touched; running the load again recounts exactly those.
     """
-    from pyspark.sql import functions as F
-
-    from paddock.operators.store import rewrite_table
-
     path = _count_path(warehouse, ds.name)
-    present = [p for p in partitions if p is not None]
-    touched = F.col("partition").isin(present) if present else F.lit(False)
-    if len(present) < len(partitions):
-        touched = touched | F.col("partition").isNull()
     old = read_table(spark, path, COUNT_SCHEMA) if table_exists(spark, path) else spark.createDataFrame([], COUNT_SCHEMA)
-    rewrite_table(spark, old.where(~touched).unionByName(counts.select("partition", "rows")), path, warehouse)
+    new = counts.select(F.col("partition").alias("_partition"))
+    kept = old.join(new, old.partition.eqNullSafe(new._partition), "left_anti")
+    rewrite_table(spark, kept.unionByName(counts.select("partition", "rows")), path, warehouse)
 
 
 def stored_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset) -> int:
@@ -186,8 +185,6 @@ def stored_rows(spark: SparkSession, warehouse: str, dataset: str | Dataset) ->
         return 0
     kept = _count_path(warehouse, ds.name)
     if ds.write == "upsert" and table_exists(spark, kept):
-        from pyspark.sql import functions as F
-
         total = read_table(spark, kept, COUNT_SCHEMA).agg(F.sum("rows")).first()[0]
         return int(total or 0)
     return read_processed(spark, warehouse, ds).count()

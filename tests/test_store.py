@@ -6,9 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import MergeConflictError
-from paddock.operators.store import upsert_table
+from paddock.operators.store import read_touched, upsert_table
 from paddock.sources.tables import read_table
 
+@pytest.mark.parametrize("values", [[3], [3, None], [None], [99], []])
+def test_touched_partitions_are_found_by_a_pruned_join(spark, scratch, values):
+    rows = spark.range(200).selectExpr("id AS x", "IF(id < 3, NULL, id % 10) AS part")
+    rows.write.partitionBy("part").parquet(f"{scratch}/t")
+    spark.createDataFrame([(v,) for v in values], "partition long").write.parquet(f"{scratch}/touched")
+    found = read_touched(spark, f"{scratch}/t", rows.schema, "part", spark.read.schema("partition long").parquet(f"{scratch}/touched"))
+    assert sorted(r.x for r in found.collect()) == sorted(r.x for r in rows.collect() if r.part in values)
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+
+
 SCHEMA = "race_id bigint, driver_id bigint, lap int, ms int, file_date string"
 
 
