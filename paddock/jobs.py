@@ -10,12 +10,13 @@ seasons are those of the standard reports.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import audit
-from paddock.plans import corrections, laps, marts, pipeline, reports
+from paddock.operators import audit, snapshots
+from paddock.plans import clean_loads, corrections, laps, marts, pipeline, races, reports
 from paddock.session import work_folder
 from paddock.sources import tables
 from paddock.sources.datasets import DROP_DATES
@@ -457,3 +458,40 @@ def driver_lap_pace(spark: SparkSession, folder: str) -> DataFrame:
 def pit_stop_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Time lost to each pit stop against the driver's median lap in that race."""
     return laps.pit_stop_delta(_raw(spark, folder, "pit_stops"), _raw(spark, folder, "lap_times"))
+
+
+# ---------------------------------------------------------------- races, snapshots and clean loads
+
+
+def points_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's points so far after each race of a season, beside the best total by then."""
+    tables = landed(spark, folder)
+    return races.points_progression(tables.results, tables.drop("races", LAST_DROP))
+
+
+def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Laps, median time and drift of each stint between pit stops."""
+    tables = landed(spark, folder)
+    return races.stint_pace(tables.lap_times, tables.pit_stops)
+
+
+def reconcile_race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers whose lap records in a race don't match their result."""
+    tables = landed(spark, folder)
+    return races.reconcile_race_laps(tables.results, tables.lap_times)
+
+
+def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each drop adds to, removes from and corrects in circuits, teams, races and drivers."""
+    keys = {"circuits": "circuitId", "constructors": "constructorId", "races": "raceId", "drivers": "driverId"}
+    found = [snapshots.snapshot_changes(landed(spark, folder).table(name), key).select(F.lit(name).alias("table_name"), "*")
+             for name, key in keys.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def load_clean_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every drop without rows that can't be keyed or joined; the last drop's rows by outcome."""
+    warehouse = work_folder(spark, "clean")
+    for day in DROP_DATES:
+        counts = clean_loads.load_clean_drop(spark, landed(spark, folder), warehouse, day)
+    return counts

@@ -454,3 +454,52 @@ SELECT s.race_id, s.driver_id, s.stop, s.lap, l.milliseconds AS pit_lap_ms, m.me
        l.milliseconds - m.median_ms AS time_lost_ms
 FROM s JOIN l USING (race_id, driver_id, lap) JOIN m USING (race_id, driver_id)
 """
+
+POINTS_PROGRESSION_SQL = """
+WITH latest AS (
+  SELECT *, MAX(CASE WHEN resultId IS NOT NULL AND raceId IS NOT NULL THEN file_date END) OVER (PARTITION BY resultId, raceId) AS last
+  FROM results),
+scored AS (
+  SELECT raceId, driverId, COALESCE(MAX(CAST(points AS DOUBLE)), 0) AS points FROM latest
+  WHERE (last IS NULL OR file_date = last) AND raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT DISTINCT raceId, year, date FROM races WHERE file_date = '2021-04-18'),
+totals AS (
+  SELECT year, date, raceId, driverId, points, SUM(points) OVER (PARTITION BY year, driverId ORDER BY date, raceId) AS total
+  FROM scored JOIN calendar USING (raceId))
+SELECT year AS race_year, raceId AS race_id, driverId AS driver_id, points, total AS total_points,
+       MAX(total) OVER (PARTITION BY year ORDER BY date, raceId) AS best_total
+FROM totals
+"""
+
+STINT_PACE_SQL = """
+WITH per_drop AS (SELECT race_id, driver_id, lap, file_date, MIN(milliseconds) AS ms FROM lap_times GROUP BY ALL),
+laps AS (SELECT * FROM per_drop QUALIFY file_date = MAX(file_date) OVER (PARTITION BY race_id, driver_id, lap)),
+stops AS (
+  SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap FROM (
+    SELECT *, MAX(CASE WHEN raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL THEN file_date END)
+      OVER (PARTITION BY raceId, driverId, stop) AS last FROM pit_stops)
+  WHERE last IS NULL OR file_date = last),
+numbered AS (
+  SELECT l.*, 1 + (SELECT COUNT(*) FROM stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap < l.lap) AS stint,
+         EXISTS (SELECT 1 FROM stops s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap = l.lap) AS pit
+  FROM laps l),
+marked AS (
+  SELECT *, CASE WHEN NOT pit AND lap > MIN(lap) OVER (PARTITION BY race_id, driver_id, stint) THEN CAST(ms AS DOUBLE) END AS clean FROM numbered)
+SELECT race_id, driver_id, CAST(stint AS INTEGER) AS stint, MIN(lap) AS first_lap, MAX(lap) AS last_lap, COUNT(*) AS laps,
+       COUNT(clean) AS clean_laps, MEDIAN(clean) AS median_ms,
+       CASE WHEN COUNT(clean) > 1 THEN REGR_SLOPE(clean, CASE WHEN clean IS NOT NULL THEN lap END) END AS drift_ms
+FROM marked GROUP BY race_id, driver_id, stint
+"""
+
+RECONCILE_RACE_LAPS_SQL = """
+WITH latest AS (
+  SELECT *, MAX(CASE WHEN resultId IS NOT NULL AND raceId IS NOT NULL THEN file_date END) OVER (PARTITION BY resultId, raceId) AS last
+  FROM results),
+completed AS (
+  SELECT raceId AS race_id, driverId AS driver_id, MAX(laps) AS result_laps FROM latest
+  WHERE (last IS NULL OR file_date = last) AND raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+timed AS (SELECT race_id, driver_id, COUNT(DISTINCT lap) AS timed_laps, MAX(lap) AS last_lap FROM lap_times GROUP BY ALL)
+SELECT race_id, driver_id, result_laps, COALESCE(timed_laps, 0) AS timed_laps, last_lap
+FROM completed FULL JOIN timed USING (race_id, driver_id)
+WHERE COALESCE(timed_laps, 0) <> COALESCE(result_laps, 0) OR COALESCE(timed_laps, 0) <> COALESCE(last_lap, 0)
+"""

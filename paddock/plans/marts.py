@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.ordered import with_rank
 from paddock.plans.shaping import dedupe_by_race_driver, drop_run_time, shape
 from paddock.sources.landed import Landed
 
@@ -207,8 +208,7 @@ def driver_standings_from(race_results_df: DataFrame) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    w = Window.partitionBy("race_year").orderBy(F.desc_nulls_last("total_points"), F.desc("wins"))
-    return agg.withColumn("rank", F.rank().over(w)).select(*DRIVER_STANDINGS_COLUMNS)
+    return with_rank(agg, "rank", [F.desc_nulls_last("total_points"), F.desc("wins")], ["race_year"]).select(*DRIVER_STANDINGS_COLUMNS)
 
 
 def constructor_standings_from(race_results_df: DataFrame) -> DataFrame:
@@ -217,8 +217,7 @@ def constructor_standings_from(race_results_df: DataFrame) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    w = Window.partitionBy("race_year").orderBy(F.desc_nulls_last("total_points"), F.desc("wins"))
-    return agg.withColumn("rank", F.rank().over(w)).select(*CONSTRUCTOR_STANDINGS_COLUMNS)
+    return with_rank(agg, "rank", [F.desc_nulls_last("total_points"), F.desc("wins")], ["race_year"]).select(*CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
 def driver_standings(landed: Landed, through: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.ordered import with_rank
+
 DRIVER_ERAS = ((2011, 2020), (2001, 2010))
 # The earlier team era ends in 2011 and overlaps the next one; both keep 2011.
 TEAM_ERAS = ((2011, 2020), (2001, 2011))
@@ -71,13 +73,9 @@ def dominant_teams_by_era(scored: DataFrame, eras=TEAM_ERAS, min_races: int = 10
 
 
 def dominance_rank(scored: DataFrame, name_col: str, min_races: int, rank_col: str) -> DataFrame:
-    """Dominance plus the rank of the unrounded mean among the kept groups (ties share, gaps follow).
-
-    The ranking window has no partition key, so it runs in one task; its input is
-    one row per qualifying name, which is bounded by the number of drivers or teams.
-    """
+    """Dominance plus the rank of the unrounded mean among the kept groups (ties share, gaps follow)."""
     d = dominance(scored, name_col, min_races)
-    return d.withColumn(rank_col, F.rank().over(Window.orderBy(F.desc("avg_points")))).orderBy(F.desc("avg_points"))
+    return with_rank(d, rank_col, [F.desc("avg_points")]).orderBy(F.desc("avg_points"))
 
 
 def driver_dominance_rank(scored: DataFrame, min_races: int = 50) -> DataFrame:
