@@ -6,9 +6,9 @@ signatures are hashes of its segments and, where a cost estimate calls for it, o
 n-gram. How many segments there are depends on the size band of the larger set.
 
 Documents with equal sets are one class from the start. In each signature's group, every member is
-compared with one, the pivot; most groups are connected then. What is left is compared exactly: all
-unconnected pairs in small groups, and in large groups the pairs that share a difference from the
-group's centre. No group is ever expanded into all its pairs.
+compared with one, the pivot; most groups are connected then. Large groups whose pivots are connected
+become one. What is left is compared exactly: all unconnected pairs in small groups, and in large groups
+the pairs that share a difference from the group's centre. No group is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -323,15 +323,23 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     stars = stored(stars.where("large").unionByName(possibly_linked(stars.where("NOT large"), signed, percent)), "likely-pairs")
     sets = gram_sets(documents, stars.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), n)
     stars = stored(compared(stars, sets, percent), "pivot-differences")
-    unsettled = stars.where("large AND NOT linked").select(F.col("b").alias("_b")).distinct()
-    large = stored(_with_nearest(stored(_about_centres(stars.where("large").join(unsettled, F.col("b") == F.col("_b"), "left_semi"), percent), "about-centres"), percent), "large-groups")
-    links = stars.where("linked").select("a", "b").unionByName(large.where("linked AND id <> nearest").select(F.col("id").alias("a"), F.col("nearest").alias("b")))
-    found = stored(connected_components(links), "star-components")
+    found = stored(connected_components(stars.where("linked").select("a", "b")), "star-components")
 
     def placed(df: DataFrame, column: str) -> DataFrame:
         return df.join(found.select(F.col("id").alias("_id"), "component"), F.col(column) == F.col("_id"), "left").withColumn(
             "component", F.coalesce("component", column)).drop("_id")
 
+    # Near copies meet in many groups. Those with connected pivots become one, so that a set is compared once and not once per
+    # pivot. If all members are connected too, nothing is open.
+    merged = placed(stars.where("large").select("a", "b"), "b").select(F.explode(F.array("a", "b")).alias("id"), F.col("component").alias("group")).distinct()
+    merged = stored(placed(merged, "id"), "merged-groups")
+    unsettled = merged.where("component <> group").select("group").distinct()
+    merged = merged.join(unsettled, "group", "left_semi").where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))
+    about = stored(compared(merged, sets, percent), "group-differences")
+    large = stored(_with_nearest(stored(_about_centres(about, percent), "about-centres"), percent), "large-groups")
+    links = about.where("linked").select("a", "b").unionByName(large.where("linked AND id <> nearest").select(F.col("id").alias("a"), F.col("nearest").alias("b")))
+    found = stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links)), "group-components")
+
     small = stored(placed(members.where("NOT large AND id <> pivot"), "id").select("signature", "id", "component"), "small-groups")
     x, y = (small.select("signature", F.col("id").alias(i), F.col("component").alias(f"component_{i}")) for i in ("a", "b"))
     large = placed(placed(large.drop("linked"), "nearest").withColumnRenamed("component", "of_nearest"), "id").withColumn("apart", F.col("component") != F.col("of_nearest"))
