@@ -23,8 +23,8 @@ BROADCAST_WINDOWS = 2_000_000
 
 def _words(text: Column) -> Column:
     """Words in their own case; the separators at either end leave no empty word."""
-    inner = F.regexp_replace(text, f"^{NON_ALNUM_RUN}|{NON_ALNUM_RUN}$", "")
-    edged = F.coalesce(text, F.lit("")).rlike(f"^{NON_ALNUM_RUN[:-1]}|{NON_ALNUM_RUN[:-1]}$")
+    inner = F.regexp_replace(text, rf"^{NON_ALNUM_RUN}|{NON_ALNUM_RUN}\z", "")
+    edged = F.coalesce(text, F.lit("")).rlike(rf"^{NON_ALNUM_RUN[:-1]}|{NON_ALNUM_RUN[:-1]}\z")
     whole = F.split(F.when(edged, inner).otherwise(F.coalesce(text, F.lit(""))), NON_ALNUM_RUN)
     return F.when(F.get(whole, F.lit(0)) == "", F.array().cast("array<string>")).otherwise(whole)
 

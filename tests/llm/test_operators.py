@@ -235,3 +235,10 @@ def test_benchmark_passages(spark, documents, texts):
         got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(documents, benchmark, broadcast_windows=limit).collect()}
         assert got == want
     assert {r.doc_id for r in decontamination.decontaminate(documents, benchmark).collect()} == {i for i, w in want.items() if not w[1]}
+
+
+def test_words_before_odd_line_ends(spark):
+    texts = [f"One two.{end}" for end in ("\u2028", "\u2029", "\x85", "\n", "\r\n", "")] + ["\u2028.", "é\n", "\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(df, spark.createDataFrame([("x", "one TWO")], "item_id string, text string")).collect()}
+    assert got == brute.passages(list(enumerate(texts)), [("x", "one TWO")])
