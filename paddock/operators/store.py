@@ -59,26 +59,6 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partit
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
-def touched_partition_filter(source: DataFrame, partition_by: str, values=None):
-    """A static filter on the partition column selecting the partitions ``source`` has rows for.
-
-    The distinct partition values of a batch (one per touched partition, never
-    rows) are brought to the driver so the scan of the target prunes folders at
-    planning time; a NULL partition value selects the default partition.
-    """
-    values = partition_values(source, partition_by) if values is None else values
-    present = [v for v in values if v is not None]
-    cond = F.col(partition_by).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(partition_by).isNull()
-    return cond
-
-
-def touched_partitions(target: DataFrame, source: DataFrame, partition_by: str) -> DataFrame:
-    """Target rows in partitions the source has rows for (a NULL partition included)."""
-    return target.where(touched_partition_filter(source, partition_by))
-
-
 def read_touched(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, touched: DataFrame) -> DataFrame:
     """The rows of a table that lie in the partitions of ``touched`` (partition), NULL included.
 
