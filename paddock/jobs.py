@@ -432,6 +432,13 @@ def head_to_head_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.head_to_head_rank(marts.race_results(landed(spark, folder), LAST_DROP))
 
 
+def joint_driver_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """One rating per driver of all eras, fitted to who finished ahead of whom in all races at once."""
+    from paddock.plans import ratings
+
+    return ratings.joint_driver_ratings(landed(spark, folder).results)
+
+
 def predict_points_finish(spark: SparkSession, folder: str) -> DataFrame:
     """Points-finish probabilities for 2016-2020 from a model trained on seasons up to 2015."""
     from paddock.plans import prediction
