@@ -488,6 +488,18 @@ def reconcile_race_laps(spark: SparkSession, folder: str) -> DataFrame:
     return races.reconcile_race_laps(tables.results, tables.lap_times)
 
 
+def race_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race run on one row, from results, qualifying, laps and pit stops."""
+    tables = landed(spark, folder)
+    return races.race_reports(tables.results, tables.qualifying, tables.lap_times, tables.pit_stops, tables.races)
+
+
+def longest_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's longest streaks of wins, podiums, points and finishes."""
+    tables = landed(spark, folder)
+    return races.longest_streaks(tables.results, tables.drop("races", LAST_DROP))
+
+
 def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each drop adds to, removes from and corrects in circuits, teams, races and drivers."""
     keys = {"circuits": "circuitId", "constructors": "constructorId", "races": "raceId", "drivers": "driverId"}

@@ -503,3 +503,48 @@ SELECT race_id, driver_id, result_laps, COALESCE(timed_laps, 0) AS timed_laps, l
 FROM completed FULL JOIN timed USING (race_id, driver_id)
 WHERE COALESCE(timed_laps, 0) <> COALESCE(result_laps, 0) OR COALESCE(timed_laps, 0) <> COALESCE(last_lap, 0)
 """
+
+_LATEST_RESULTS = """
+SELECT * EXCLUDE (last) FROM (
+  SELECT *, MAX(CASE WHEN resultId IS NOT NULL AND raceId IS NOT NULL THEN file_date END) OVER (PARTITION BY resultId, raceId) AS last
+  FROM results) WHERE last IS NULL OR file_date = last
+"""
+
+RACE_REPORTS_SQL = f"""
+WITH r AS ({_LATEST_RESULTS}),
+q AS (SELECT * FROM qualifying a WHERE NOT EXISTS (
+  SELECT 1 FROM qualifying b WHERE a.qualifyId = b.qualifyId AND a.raceId = b.raceId AND b.file_date > a.file_date)),
+p AS (SELECT * FROM pit_stops a WHERE NOT EXISTS (
+  SELECT 1 FROM pit_stops b WHERE a.raceId = b.raceId AND a.driverId = b.driverId AND a.stop = b.stop AND b.file_date > a.file_date)),
+l AS (SELECT * FROM lap_times QUALIFY file_date = MAX(file_date) OVER (PARTITION BY race_id, driver_id, lap)),
+run AS (
+  SELECT raceId, COUNT(DISTINCT driverId) AS starters, COUNT(DISTINCT driverId) FILTER (position IS NOT NULL) AS finishers,
+         COALESCE(LIST(DISTINCT driverId ORDER BY driverId) FILTER (position = 1 AND driverId IS NOT NULL), []) AS winners
+  FROM r WHERE raceId IS NOT NULL GROUP BY raceId),
+poles AS (SELECT raceId, LIST(DISTINCT driverId ORDER BY driverId) AS poles FROM q WHERE position = 1 AND driverId IS NOT NULL GROUP BY raceId),
+fastest AS (SELECT race_id AS raceId, MIN(milliseconds) AS fastest_lap_ms FROM l GROUP BY race_id),
+stops AS (SELECT raceId, COUNT(*) AS pit_stops FROM (SELECT DISTINCT raceId, driverId, lap FROM p) GROUP BY raceId),
+calendar AS (SELECT DISTINCT raceId, year, name FROM races QUALIFY file_date = MAX(file_date) OVER (PARTITION BY raceId))
+SELECT raceId AS race_id, year AS race_year, name AS race_name, starters, finishers, winners, COALESCE(poles, []) AS poles, fastest_lap_ms,
+       COALESCE(pit_stops, 0) AS pit_stops
+FROM run LEFT JOIN calendar USING (raceId) LEFT JOIN poles USING (raceId) LEFT JOIN fastest USING (raceId) LEFT JOIN stops USING (raceId)
+"""
+
+LONGEST_STREAKS_SQL = f"""
+WITH r AS ({_LATEST_RESULTS}),
+entered AS (
+  SELECT raceId, driverId, MIN(position) AS best, MAX(points) AS points FROM r
+  WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+kinds AS (
+  SELECT driverId, raceId, date, UNNEST([
+    {{'kind': 'win', 'counts': COALESCE(best = 1, FALSE)}}, {{'kind': 'podium', 'counts': COALESCE(best <= 3, FALSE)}},
+    {{'kind': 'points', 'counts': COALESCE(points > 0, FALSE)}}, {{'kind': 'finish', 'counts': best IS NOT NULL}}], recursive := TRUE)
+  FROM entered JOIN (SELECT DISTINCT raceId, date FROM races WHERE file_date = '2021-04-18') USING (raceId)),
+runs AS (
+  SELECT *, COUNT(*) FILTER (NOT counts) OVER (PARTITION BY driverId, kind ORDER BY date, raceId) AS breaks FROM kinds),
+streaks AS (
+  SELECT driverId, kind, COUNT(*) AS length, MIN(date) AS since, ARG_MIN(raceId, (date, raceId)) AS first, ARG_MAX(raceId, (date, raceId)) AS last
+  FROM runs WHERE counts GROUP BY driverId, kind, breaks)
+SELECT driverId AS driver_id, kind, length, first AS first_race_id, last AS last_race_id FROM streaks
+QUALIFY ROW_NUMBER() OVER (PARTITION BY driverId, kind ORDER BY length DESC, since, first) = 1
+"""

@@ -1,11 +1,11 @@
-"""Reports that follow single races: the title race, stints between pit stops, and missing lap records."""
+"""Reports that follow single races: summaries, the title race, streaks, stints between pit stops, and missing lap records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ordered import with_running_max
+from paddock.operators.ordered import with_rank, with_running_max
 from paddock.plans.marts import latest_per_key
 
 
@@ -24,6 +24,12 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
         "race_year", "race_id", "driver_id", "points", "total_points", "best_total")
 
 
+def _timed_laps(lap_times: DataFrame) -> DataFrame:
+    """One row per lap with the smallest time that its latest drop has for it."""
+    latest = lap_times.groupBy("race_id", "driver_id", "lap", "file_date").agg(F.min("milliseconds").alias("ms"))
+    return latest.groupBy("race_id", "driver_id", "lap").agg(F.max_by(F.struct("ms"), "file_date")["ms"].alias("ms"), F.lit(True).alias("timed"))
+
+
 def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Laps, median time and drift of the times for each stint of a driver in a race.
 
@@ -31,8 +37,7 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     the slope of a straight line through the times, in milliseconds a lap.
     """
     stint_key = ["race_id", "driver_id", "stint"]
-    latest = lap_times.groupBy("race_id", "driver_id", "lap", "file_date").agg(F.min("milliseconds").alias("ms"))
-    laps = latest.groupBy("race_id", "driver_id", "lap").agg(F.max_by(F.struct("ms"), "file_date")["ms"].alias("ms"), F.lit(True).alias("timed"))
+    laps = _timed_laps(lap_times)
     stops = latest_per_key(pit_stops, ["raceId", "driverId", "stop"]).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.lit(1).alias("pit")).distinct()
     before = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,3 +63,48 @@ def reconcile_race_laps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     both = completed.join(timed, ["race_id", "driver_id"], "full").withColumn("timed_laps", F.coalesce("timed_laps", F.lit(0)))
     differs = (F.coalesce("result_laps", F.lit(0)) != F.col("timed_laps")) | (F.coalesce("last_lap", F.lit(0)) != F.col("timed_laps"))
     return both.where(differs).select("race_id", "driver_id", "result_laps", "timed_laps", "last_lap")
+
+
+def race_reports(results: DataFrame, qualifying: DataFrame, lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """One row per race with results: winners, poles, starters, finishers, fastest lap and number of pit stops.
+
+    Resent rows replace earlier ones. Name and season are those of the latest calendar that has the race.
+    Each table is reduced to a row per race before it is joined.
+    """
+    race_id, driver = F.col("raceId").alias("race_id"), F.col("driverId")
+    first = F.array_sort(F.collect_set(F.when(F.col("position") == 1, driver)))
+    run = latest_per_key(results, ["resultId", "raceId"]).where("raceId IS NOT NULL").groupBy(race_id).agg(
+        F.count_distinct(driver).alias("starters"), F.count_distinct(F.when(F.col("position").isNotNull(), driver)).alias("finishers"), first.alias("winners"))
+    poles = latest_per_key(qualifying, ["qualifyId", "raceId"]).groupBy(race_id).agg(first.alias("poles"))
+    fastest = _timed_laps(lap_times).groupBy("race_id").agg(F.min("ms").alias("fastest_lap_ms"))
+    stops = latest_per_key(pit_stops, ["raceId", "driverId", "stop"]).groupBy(race_id).agg(F.count_distinct("driverId", "lap").alias("pit_stops"))
+    calendar = races.groupBy(race_id).agg(F.max_by(F.struct("year", "name"), "file_date").alias("race"))
+    for part in (calendar, poles, fastest, stops):
+        run = run.join(part, "race_id", "left")
+    return run.select("race_id", F.col("race.year").alias("race_year"), F.col("race.name").alias("race_name"), "starters", "finishers", "winners",
+                      F.coalesce("poles", F.array().cast("array<long>")).alias("poles"), "fastest_lap_ms", F.coalesce("pit_stops", F.lit(0)).alias("pit_stops"))
+
+
+STREAKS = {"win": "position = 1", "podium": "position BETWEEN 1 AND 3", "points": "points > 0", "finish": "position IS NOT NULL"}
+
+
+def longest_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's longest run of own races with a win, a podium, points or a finish; the earliest of equal ones.
+
+    Races that the driver didn't enter don't end a streak. With several rows in a race, the best one counts.
+    A career is numbered and searched for breaks in ranges, so a driver with very many races takes several tasks.
+    """
+    entered = latest_per_key(results, ["resultId", "raceId"]).where("raceId IS NOT NULL AND driverId IS NOT NULL") \
+        .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")) \
+        .agg(*(F.coalesce(F.bool_or(F.expr(counts)), F.lit(False)).alias(kind) for kind, counts in STREAKS.items()))
+    dated = entered.join(races.select(F.col("raceId").alias("race_id"), "date").distinct(), "race_id")
+    career = with_rank(dated, "number", [F.col("date"), F.col("race_id")], ["driver_id"])
+    kinds = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("counts")) for kind in STREAKS)))
+    each = career.select("driver_id", "race_id", "number", kinds.alias("k")).select("driver_id", "race_id", "number", "k.*") \
+        .withColumn("break", F.when(~F.col("counts"), F.col("number")))
+    since = with_running_max(each, "last_break", "break", [F.col("number")], ["driver_id", "kind"])
+    streaks = since.where("counts").groupBy("driver_id", "kind", "last_break").agg(
+        F.count(F.lit(1)).alias("length"), (-F.min("number")).alias("earlier"),
+        F.min_by("race_id", "number").alias("first_race_id"), F.max_by("race_id", "number").alias("last_race_id"))
+    longest = F.max(F.struct("length", "earlier", "first_race_id", "last_race_id")).alias("s")
+    return streaks.groupBy("driver_id", "kind").agg(longest).select("driver_id", "kind", "s.length", "s.first_race_id", "s.last_race_id")

@@ -58,3 +58,14 @@ def test_clean_load_accounts_for_every_row(spark, scratch):
     assert {(r.table_name, r.outcome): r.row_count for r in counts if r.outcome != "loaded"} == rejected and ("results", "null_key") in rejected
     stored = spark.read.parquet(f"{scratch}/processed/results")
     assert stored.where("race_id IS NULL OR driver_id IS NULL OR constructor_id IS NULL").isEmpty() and not stored.isEmpty()
+
+
+def test_longest_streaks(spark):
+    places = {1: [1, 1, None, 1, 2, 3, 4], 2: [2, None, 1, None, 1, None, 1]}  # by driver, one for each race in order of date
+    rows = [(race * 10 + driver, race, driver, place, 8.0 if place == 2 else 0.0, "d1") for driver, them in places.items() for race, place in zip((5, 3, 4, 1, 2, 8, 9), them)]
+    rows += [(51, 5, 1, None, 0.0, "d0"), rows[0], (None, 4, 2, None, None, "d1"), (None, None, 2, 1, 1.0, "d1"), (7, 77, 2, 1, 1.0, "d1"), (8, 5, 3, None, None, "d1")]
+    results = spark.createDataFrame(rows, "resultId long, raceId long, driverId long, position int, points double, file_date string")
+    calendar = spark.createDataFrame([(race, f"2000-01-0{day}") for day, race in enumerate((5, 3, 4, 1, 2, 8, 9), 1)] + [(5, "2000-01-01")], "raceId long, date string")
+    assert sorted(tuple(r) for r in races.longest_streaks(results, calendar).collect()) == [
+        (1, "finish", 4, 1, 9), (1, "podium", 3, 1, 8), (1, "points", 1, 2, 2), (1, "win", 2, 5, 3),
+        (2, "finish", 1, 5, 5), (2, "podium", 1, 5, 5), (2, "points", 1, 5, 5), (2, "win", 1, 4, 4)]
