@@ -231,9 +231,15 @@ def test_benchmark_passages(spark, documents, texts):
     items = [("x", " ".join(prose(1, 30))), ("y", "One TWO"), ("z", None), ("v", "..."), ("w", " ".join(prose(1, 14)))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     want = brute.passages(list(enumerate(texts)), items)
-    for limit in (1_000, 0):  # broadcast, and joined by shuffle
-        got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(documents, benchmark, broadcast_windows=limit).collect()}
-        assert got == want
+    found = lambda bits: {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(documents, benchmark, bits=bits).collect()}
+    assert found(decontamination.BITS) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = decontamination.find_passages(documents, benchmark, bits=15)  # so few bits that some windows match by chance
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in shuffled.collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert {r.doc_id for r in decontamination.decontaminate(documents, benchmark).collect()} == {i for i, w in want.items() if not w[1]}
 
 
@@ -242,3 +248,15 @@ def test_words_before_odd_line_ends(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(df, spark.createDataFrame([("x", "one TWO")], "item_id string, text string")).collect()}
     assert got == brute.passages(list(enumerate(texts)), [("x", "one TWO")])
+
+
+def test_benchmark_passages_of_odd_tables(spark):
+    text = " ".join(prose(4, 12))
+    rows = [(1, text, "a"), (1, text, "b"), (None, text, "c"), (None, "x", "d"), (2, f"{text[:-1]}", "e"), (3, "é" * 200_000 + f" {text.replace("b", "B")} " + "y " * 100_000, "f")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, window string")
+    benchmark = spark.createDataFrame([(7, text, 0), (7, text, 1), (None, text, 2)], "item_id long, text string, doc_id int")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(df, benchmark).collect())
+    assert got == [(0, 1, 0, []), (0, 12, 12, ["7"]), (1, 12, 12, ["7"]), (2, 12, 11, ["7"]), (3, 100_013, 12, ["7"])]
+    assert [r.window for r in decontamination.decontaminate(df, benchmark).collect()] == ["d"]
+    assert decontamination.decontaminate(df, benchmark.limit(0)).count() == len(rows)
+    assert decontamination.find_passages(df.limit(0), benchmark).isEmpty()
