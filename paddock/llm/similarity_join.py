@@ -34,6 +34,8 @@ BROADCAST_CLASSES = 1_000_000
 SAMPLED_SETS, SEEN_OFTEN = 20_000, 16
 #: A large group's centre is taken from about so many of its members.
 CENTRE_MEMBERS = 64
+#: Bits that stand for a set's differences from the centre.
+DIFFERENCE_BITS = 256
 #: What a nearly empty segment costs, in signatures: it matches many unrelated documents.
 COLLISION_COST = 20
 
@@ -244,6 +246,8 @@ def _open_pairs_of_large_groups(members: DataFrame, percent: int) -> DataFrame:
     A set that is apart isn't linked to the nearest one, so it can only be linked to sets that share
     differences from the centre with it. All sets list their differences in one order, what the
     centre lacks first, which few others have; the first shared one is then near the start of both lists.
+    Each list comes with a small table of bits, one set per difference: a bit that only one of two sets has
+    is a difference that they don't share. Pairs left with too few, or of too different sizes, end in the join.
     """
     count = F.size("extra") + F.size("lacking")
     shared = lambda excess: F.ceil(excess / (2 * (100 + percent))).cast("int")
@@ -251,12 +255,18 @@ def _open_pairs_of_large_groups(members: DataFrame, percent: int) -> DataFrame:
     surplus = count - F.floor(F.col("size") * (100 - percent) / percent).cast("int")
     apart = F.greatest(F.lit(1), surplus, shared(F.col("excess") + F.col("least")))
     other = F.greatest(F.lit(1), surplus, shared(F.col("excess") + F.greatest("least", 1 - F.col("least"))))
+    bits = lambda i: F.expr(f"""aggregate(concat(extra, lacking), 0L, (bits, gram) ->
+        bits | if(pmod(gram, {DIFFERENCE_BITS}) div 64 = {i}, shiftleft(1L, int(pmod(gram, 64))), 0L))""")
     side = lambda x, least_shared: members.select(
         F.col("id").alias(f"id_{x}"), "pivot", "apart", F.col("component").alias(f"component_{x}"), F.col("excess").alias(f"excess_{x}"), count.alias(f"count_{x}"),
+        F.col("size").alias(f"size_{x}"), *(bits(i).alias(f"bits{i}_{x}") for i in range(DIFFERENCE_BITS // 64)),
         F.posexplode(F.slice(F.concat(F.array_sort("extra"), F.array_sort("lacking")), F.lit(1), F.greatest(F.lit(0), count - least_shared + 1))).alias(f"at_{x}", "gram"))
     pairs = side("x", apart).where("apart").drop("apart").join(side("y", other).drop("apart"), ["pivot", "gram"])
     # The first difference that two sets share leaves room for enough others after it.
     near = F.col("excess_x") + F.col("excess_y") <= 2 * (100 + percent) * F.least(F.col("count_x") - F.col("at_x"), F.col("count_y") - F.col("at_y"))
+    alone = lambda x, y: sum(F.bit_count(F.col(f"bits{i}_{x}").bitwiseAND(F.bitwise_not(f"bits{i}_{y}"))) for i in range(DIFFERENCE_BITS // 64))
+    near &= F.col("excess_x") + F.col("excess_y") <= 2 * (100 + percent) * F.least(F.col("count_x") - alone("x", "y"), F.col("count_y") - alone("y", "x"))
+    near &= 100 * F.least("size_x", "size_y") >= percent * F.greatest("size_x", "size_y")
     return (pairs.where("component_x <> component_y").where(near)
             .select(F.greatest("id_x", "id_y").alias("a"), F.least("id_x", "id_y").alias("b")).distinct())
 
