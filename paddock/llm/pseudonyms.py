@@ -2,8 +2,9 @@ r"""Replaces personal data by pseudonyms of the same format.
 
 A value is cut in two halves that change each other in turn, a Feistel network with a keyed hash as
 its round function. So within one format the pseudonyms are a permutation: equal values get equal
-pseudonyms in every document, and different values never the same one. Card numbers keep a right
-check digit, dates stay dates and addresses stay addresses.
+pseudonyms in every document, and different values never the same one. Separators and capitals take no
+part in it and are put back afterwards, so a number has one pseudonym however it is written. Card numbers
+keep a right check digit, dates stay dates and addresses stay addresses.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: How often a day of the first or last years is moved at most. One move in seven, or more, ends inside them.
+DATE_MOVES = 300
 
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -72,12 +75,45 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(placed, F.lit(0), add)
 
 
+def _with_capitals(value: Column, new: Column) -> Column:
+    """``new``, of the same length as ``value``, with capitals where ``value`` has them."""
+    letter = lambda text, i: F.substring(text, i + 1, F.lit(1))
+    return F.transform(F.array(new), lambda n: F.array_join(F.transform(
+        F.split(value, ""), lambda c, i: F.when(c.between("A", "Z"), F.upper(letter(n, i))).otherwise(letter(n, i))), ""))[0]
+
+
+def _with_separators(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits`` in turn."""
+    def add(done: Column, char: Column) -> Column:
+        digit = char.between("0", "9")
+        return F.struct(F.concat(done["text"], F.when(digit, F.substring(done["left"], 1, 1)).otherwise(char)).alias("text"),
+                        F.when(digit, F.substring(done["left"], F.lit(2), F.char_length(done["left"]))).otherwise(done["left"]).alias("left"))
+
+    return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), digits.alias("left")), add, lambda done: done["text"])
+
+
+def _moved_day(day: Column, key: str) -> Column:
+    """Another day, counted from 1900, of the same 65,536; those outside the years 0 to 9999 are moved on until they are inside."""
+    def once(d: Column) -> Column:
+        block = F.floor(d / 65536).cast("int") * 65536
+        return F.transform(F.array(_numbers(F.floor((d - block) / 256), F.pmod(d, F.lit(256)), key, 8)), lambda p: block + p["l"] * 256 + p["r"])[0]
+
+    inside = lambda d: F.year(_date(d)).between(0, 9999)
+    return F.transform(F.array(once(day)), lambda first: F.when(inside(first), first).otherwise(
+        F.aggregate(F.sequence(F.lit(1), F.lit(DATE_MOVES)), first, lambda d, _: F.when(inside(d), d).otherwise(once(d)))))[0]
+
+
+def _date(day: Column) -> Column:
+    return F.date_add(F.lit("1900-01-01").cast("date"), day)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value in any of the formats. Numbers and dates that aren't valid stay as they are."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     alphabet = F.lit(26)
     host = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    email = F.concat(_network(F.substring(value, F.lit(1), F.char_length(value) - F.char_length(host)), key, alphabet), host)
+    name = F.substring(value, F.lit(1), F.char_length(value) - F.char_length(host))
+    email = F.concat(_with_capitals(name, _network(F.lower(name), key, alphabet)), host)
 
     octets = F.split(value, r"\.")
     part = lambda i: F.get(octets, F.lit(i)).cast("int")
@@ -85,25 +121,24 @@ def pseudonym(value: Column, key: str) -> Column:
                           lambda p: F.concat_ws(".", *(x.cast("string") for h in "lr" for x in (F.floor(p[h] / 256), p[h] % 256))))[0]
 
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    block = F.floor(day / 65536).cast("int")
-    date = F.transform(F.array(_numbers(F.floor((day - block * 65536) / 256), F.pmod(day, F.lit(256)), key, 8)),
-                       lambda p: F.date_add(F.lit("1900-01-01").cast("date"), block * 65536 + p["l"] * 256 + p["r"]).cast("string"))[0]
+    date = _date(_moved_day(day, key)).cast("string")
 
-    plain = lambda c: F.regexp_replace(c, "[ -]", "")
+    plain = lambda c: F.regexp_replace(c, "[^0-9]", "")
 
     def card(number: Column) -> Column:
-        body = _network(F.substring(number, F.lit(1), F.char_length(number) - 1), key, alphabet)
-        return F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(plain(b), 0) % 10) % 10).cast("string")))[0]
+        body = _network(F.substring(plain(number), F.lit(1), F.char_length(plain(number)) - 1), key, alphabet)
+        checked = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
+        return _with_separators(number, checked)
 
     # Every group may begin a card; the check digit tells which one does.
     numbers = F.concat(*(F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({p})(?!\d))"), F.lit(1)) for p in (FOURS, SHORTER_END, OTHER_CARDS)))
     cards = F.aggregate(F.filter(numbers, lambda c: _luhn_sum(plain(c), 1) % 10 == 0), value, lambda text, c: F.replace(text, c, card(c)))
-    first = F.regexp_extract(value, r"^[+(]?\d", 0)
-    phone = F.concat(first, _network(F.substring(value, F.char_length(first) + 1, F.char_length(value)), key, alphabet))
+    # The first digit stays: it begins the country or area code.
+    phone = _with_separators(value, F.concat(F.substring(plain(value), 1, 1), _network(F.substring(plain(value), F.lit(2), F.char_length(value)), key, alphabet)))
     return (F.when(whole(EMAIL), email).when(whole(ADDRESS), address).when(whole(DATE), F.coalesce(date, value))
             .when(value.startswith("+") | whole(LOCAL_PHONE), phone)
             .when(whole(CARD), cards)
-            .otherwise(_network(value, key, F.lit(6))))
+            .otherwise(_with_capitals(value, _network(F.lower(value), key, F.lit(6)))))
 
 
 def pseudonymised(documents: DataFrame, key: str) -> DataFrame:

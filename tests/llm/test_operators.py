@@ -140,6 +140,23 @@ def test_capital_secrets_and_local_phone_numbers(spark):
     assert replaced(spark, others) == [(v, 0) for v in others]
 
 
+def test_one_pseudonym_for_all_writings(spark):
+    # Made-up numbers, addresses and secrets, each written in several ways.
+    same = [["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"], ["+1 (555) 010-9999", "+1 555 010 9999", "1 555-010-9999"],
+            ["ann.lee7@mail.example.com", "Ann.Lee7@Mail.example.com"], ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2]]
+    for values in same:
+        new = [v for v, n in replaced(spark, values) if n == 1]
+        assert len(new) == len(values) and len({re.sub("[ ()+-]", "", v).lower() for v in new}) == 1
+        assert all(re.sub("[0-9A-Za-z]", "", v) == re.sub("[0-9A-Za-z]", "", old) for v, old in zip(new, values))
+
+
+def test_first_and_last_dates_keep_their_format(spark):
+    days = spark.range(9_000).select(F.date_sub(F.lit("9999-12-31").cast("date"), F.col("id").cast("int")).cast("string").alias("d"))
+    days = days.unionByName(spark.createDataFrame([("0001-01-01",), ("0000-03-01",), ("1899-12-31",)], "d string"))
+    got = [r.d for r in days.select(pseudonyms.pseudonym(F.col("d"), "k").alias("d")).collect()]
+    assert len(set(got)) == len(got) == 9_003 and all(re.fullmatch(pseudonyms.DATE, d) for d in got)
+
+
 def test_cards_next_to_other_numbers(spark):
     # Card numbers made up for tests, with what could stand beside them.
     plain, fours, other, long = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "6304 0000 0000 0000 000"
