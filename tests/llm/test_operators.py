@@ -277,3 +277,12 @@ def test_benchmark_passages_of_odd_tables(spark):
     assert [r.window for r in decontamination.decontaminate(df, benchmark).collect()] == ["d"]
     assert decontamination.decontaminate(df, benchmark.limit(0)).count() == len(rows)
     assert decontamination.find_passages(df.limit(0), benchmark).isEmpty()
+
+
+def test_bits_of_differences_are_made_once_per_member(spark):
+    members = spark.createDataFrame([(1, i, 100, [i, 7], [9], 50, 1, -10, i, i > 2) for i in range(1, 6)], """pivot long, id long, size int, extra array<long>,
+        lacking array<long>, excess int, nearest long, least int, component long, apart boolean""")
+    plan = similarity_join._open_pairs_of_large_groups(members, 80)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    exploded = [i for i, line in enumerate(plan) if "Generate posexplode" in line]
+    assert len(exploded) == 2
+    assert all("shiftleft" in plan[i + 1] for i in exploded) and sum("shiftleft" in line for line in plan) == 2
