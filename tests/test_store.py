@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import store
 from paddock.operators.changes import MergeConflictError
 from paddock.operators.store import read_touched, upsert_table
 from paddock.sources.tables import read_table
@@ -64,3 +65,21 @@ def test_two_drop_rows_for_one_stored_row_fail(spark, scratch):
     with pytest.raises(MergeConflictError):
         upsert_table(spark, drop, path, ["race_id", "driver_id", "lap"], "race_id", base.schema, scratch,
                      current_drop="d2")
+
+
+def test_upsert_writes_stored_rows_once(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "laps")
+    base = spark.range(100).selectExpr("1L AS race_id", "id AS driver_id", "1 AS lap", "90 AS ms", "'d1' AS file_date")
+    upsert_table(spark, base, path, ["race_id", "driver_id", "lap"], "race_id", base.schema, scratch)
+    staged, replace = [], store.replace_partitions
+
+    def counted(rows, *args):
+        staged.append(spark.read.parquet(f"{scratch}/_staging/laps/*").count())
+        replace(rows, *args)
+
+    monkeypatch.setattr(store, "replace_partitions", counted)
+    drop = spark.createDataFrame([(1, 5, 1, 80, "d2")], SCHEMA)
+    upsert_table(spark, drop, path, ["race_id", "driver_id", "lap"], "race_id", base.schema, scratch, current_drop="d2")
+    assert staged == [1]
+    got = {r.driver_id: r.ms for r in read_table(spark, path, base.schema).collect()}
+    assert got == {i: 80 if i == 5 else 90 for i in range(100)}
