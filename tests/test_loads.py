@@ -85,3 +85,17 @@ def test_kept_counts_are_right_after_an_interrupted_load_is_rerun(spark, scratch
     report = loads.load_dataset(spark, root, wh, "lap_times", "2021-03-28", "test")
     assert report.stored_rows == loads.read_processed(spark, wh, "lap_times").count() == 4
     assert report.drop_rows == 2
+
+
+def test_a_partition_is_counted_once_however_often_it_is_loaded(spark, scratch):
+    wh = os.path.join(scratch, "wh")
+    ds = LAP_TIMES.with_bucket_width(4)
+    counts = lambda *rows: spark.createDataFrame(rows, "partition long, rows long")
+    os.makedirs(loads.processed_path(wh, "lap_times"))
+    files = set()
+    for rows in ([(0, 5), (1, 7), (None, 1)], [(1, 9)], [(None, 3), (2, 4)]):
+        loads.update_partition_counts(wh, ds, counts(*rows))
+        kept = {f for f in os.listdir(f"{wh}/_counts/lap_times") if f.endswith(".parquet")}
+        assert files < kept
+        files = kept
+    assert loads.stored_rows(spark, wh, ds) == 5 + 9 + 3 + 4
