@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,11 @@ def test_quality_measures_and_limits(spark, documents, texts):
     assert quality.good_documents(documents).columns == documents.columns and quality.good_documents(df.limit(0)).isEmpty()
 
 
+def test_texts_are_measured_from_arrow_arrays():
+    (found,) = quality.measures.func(iter([pa.array(["a b c", None])]))
+    assert [m["n_words"] for m in found.to_pylist()] == [3, 0]
+
+
 def test_license_notices(spark):
     rows = [(1, "code\nReleased under the MIT License."), (2, "This work is licensed under the GNU General Public License, version 2."), (3, "my licence"), (4, None)]
     got = {r.doc_id: r for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
