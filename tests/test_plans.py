@@ -5,6 +5,7 @@ import re
 import pytest
 
 from paddock import jobs
+from paddock.plans import laps
 from tests.conftest import data_dir
 
 
@@ -41,6 +42,13 @@ def test_lap_summary_shuffles_once(spark):
     assert len(re.findall(r"^\(\d+\) Exchange", p, re.M)) == 1
 
 
+def test_tasks_of_the_lap_summary_stay_small_as_laps_grow(spark, monkeypatch):
+    lap_times = spark.range(4000).selectExpr("id DIV 10 AS race_id", "1L AS driver_id", "INT(id % 10) AS lap", "90 AS milliseconds", "'2021-03-21' AS file_date")
+    monkeypatch.setattr(laps, "LAPS_PER_TASK", 100)
+    found = laps.lap_time_summary(lap_times)
+    assert found.rdd.getNumPartitions() == 40 and found.where("laps = 10").count() == 400
+
+
 def test_per_circuit_measures_use_partial_aggregation(spark):
     p = plan(jobs.approx_lap_time_quantiles(spark, data_dir("sf0.01")))
     assert "Window" not in p.split("percentile_approx")[0] or "ObjectHashAggregate" in p
