@@ -49,6 +49,14 @@ def test_tasks_of_the_lap_summary_stay_small_as_laps_grow(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 40 and found.where("laps = 10").count() == 400
 
 
+@pytest.mark.parametrize("name", ["lap_time_anomalies"])
+def test_laps_are_only_shuffled_by_race(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    df.collect()
+    p = plan(df)
+    assert re.search(r"hashpartitioning\(race_id#\w+, \d+\)", p) and not re.search(r"hashpartitioning\(race_id#\w+, driver_id", p)
+
+
 def test_per_circuit_measures_use_partial_aggregation(spark):
     p = plan(jobs.approx_lap_time_quantiles(spark, data_dir("sf0.01")))
     assert "Window" not in p.split("percentile_approx")[0] or "ObjectHashAggregate" in p
