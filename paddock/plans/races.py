@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordered import with_rank, with_running_max
+from paddock.plans.laps import LAP_KEY, lap_partitions
 from paddock.plans.marts import latest_per_key
 
 
@@ -24,10 +25,9 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
         "race_year", "race_id", "driver_id", "points", "total_points", "best_total")
 
 
-def _timed_laps(lap_times: DataFrame) -> DataFrame:
-    """One row per lap with the smallest time that its latest drop has for it."""
-    latest = lap_times.groupBy("race_id", "driver_id", "lap", "file_date").agg(F.min("milliseconds").alias("ms"))
-    return latest.groupBy("race_id", "driver_id", "lap").agg(F.max_by(F.struct("ms"), "file_date")["ms"].alias("ms"), F.lit(True).alias("timed"))
+def _newness() -> Column:
+    """The largest of one lap's rows has the smallest time of its latest drop, negated."""
+    return F.struct("file_date", F.when(F.col("file_date").isNotNull(), -F.col("milliseconds").cast("long")).alias("minus_ms"))
 
 
 def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -35,13 +35,19 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     A pit lap ends its stint. Pace counts neither pit laps nor a stint's first lap. The drift is
     the slope of a straight line through the times, in milliseconds a lap.
+
+    Laps and stops are partitioned by race together, and a lap meets its stop by grouping, so each row is moved once.
     """
     stint_key = ["race_id", "driver_id", "stint"]
-    laps = _timed_laps(lap_times)
+    laps = lap_times.select(*LAP_KEY, _newness().alias("latest"), F.lit(True).alias("timed"))
     stops = latest_per_key(pit_stops, ["raceId", "driverId", "stop"]).select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.lit(1).alias("pit")).distinct()
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", F.lit(1).alias("pit"))
+    # Without a whole key, a lap and a stop don't belong together.
+    whole = F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("lap").isNotNull()
+    events = laps.unionByName(stops, allowMissingColumns=True).withColumn("alone", F.when(~whole, F.col("timed").isNotNull())) \
+        .repartition(lap_partitions(lap_times), "race_id").groupBy(*LAP_KEY, "alone") \
+        .agg((-F.max("latest")["minus_ms"]).cast("int").alias("ms"), F.max("timed").alias("timed"), F.max("pit").alias("pit"))
     before = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    events = laps.join(stops, ["race_id", "driver_id", "lap"], "full")
     events = events.withColumn("stint", (1 + F.coalesce(F.sum("pit").over(before), F.lit(0))).cast("int")).where("timed")
     events = events.withColumn("first", F.min("lap").over(Window.partitionBy(*stint_key)))
     clean = F.col("ms").isNotNull() & F.col("pit").isNull() & (F.col("lap") > F.col("first"))
@@ -76,7 +82,8 @@ def race_reports(results: DataFrame, qualifying: DataFrame, lap_times: DataFrame
     run = latest_per_key(results, ["resultId", "raceId"]).where("raceId IS NOT NULL").groupBy(race_id).agg(
         F.count_distinct(driver).alias("starters"), F.count_distinct(F.when(F.col("position").isNotNull(), driver)).alias("finishers"), first.alias("winners"))
     poles = latest_per_key(qualifying, ["qualifyId", "raceId"]).groupBy(race_id).agg(first.alias("poles"))
-    fastest = _timed_laps(lap_times).groupBy("race_id").agg(F.min("ms").alias("fastest_lap_ms"))
+    latest = lap_times.repartition(lap_partitions(lap_times), "race_id").groupBy(*LAP_KEY).agg(F.max(_newness())["minus_ms"].alias("minus_ms"))
+    fastest = latest.groupBy("race_id").agg((-F.max("minus_ms")).cast("int").alias("fastest_lap_ms"))
     stops = latest_per_key(pit_stops, ["raceId", "driverId", "stop"]).groupBy(race_id).agg(F.count_distinct("driverId", "lap").alias("pit_stops"))
     calendar = races.groupBy(race_id).agg(F.max_by(F.struct("year", "name"), "file_date").alias("race"))
     for part in (calendar, poles, fastest, stops):

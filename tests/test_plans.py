@@ -49,7 +49,7 @@ def test_tasks_of_the_lap_summary_stay_small_as_laps_grow(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 40 and found.where("laps = 10").count() == 400
 
 
-@pytest.mark.parametrize("name", ["lap_time_anomalies"])
+@pytest.mark.parametrize("name", ["lap_time_anomalies", "stint_pace"])
 def test_laps_are_only_shuffled_by_race(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
     df.collect()
