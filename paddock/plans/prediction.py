@@ -25,14 +25,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import saved
+
 log = logging.getLogger(__name__)
 
+RESULT_COLUMNS = ("race_id", "race_year", "driver_name", "team", "grid", "position", "points")
 FEATURES = ("grid_slot", "grid_share", "field_size", "prev_driver_points", "prev_team_points", "log_experience")
 
 
 def points_finish_features(race_results_df: DataFrame) -> DataFrame:
     """One row per race_results row with the label and the model features."""
-    rr = race_results_df.select("race_id", "race_year", "driver_name", "team", "grid", "position", "points")
+    rr = race_results_df.select(*RESULT_COLUMNS)
     field = rr.groupBy("race_id").agg(F.count(F.lit(1)).alias("field_size"))
     season_driver = rr.groupBy("driver_name", "race_year").agg(
         F.coalesce(F.sum("points"), F.lit(0.0)).cast("double").alias("pts"), F.count(F.lit(1)).alias("rows"))
@@ -74,9 +77,11 @@ def predict_points_finish(race_results_df: DataFrame, train_until: int = 2015, s
     """Trains on seasons up to ``train_until`` and scores ``score_from``-``score_until``.
 
     Returns the scored rows (race_id, driver_name, label, probability) and the
-    area under the ROC curve on them.
+    area under the ROC curve on them. Results and features are read many times,
+    so both are stored once.
     """
-    feats = points_finish_features(race_results_df).withColumn("y", F.col("label").cast("double"))
+    results = saved(race_results_df.select(*RESULT_COLUMNS), "form-results")
+    feats = saved(points_finish_features(results).withColumn("y", F.col("label").cast("double")), "form-features")
     train = feats.where(F.col("race_year") <= train_until)
     test = feats.where(F.col("race_year").between(score_from, score_until))
     model = Pipeline(stages=[
